@@ -2,7 +2,7 @@
 
 from bankflow.functions.dates import month_end, month_ends, month_name_padded
 from bankflow.functions.numeric import int_div_or_null, pct_two_decimals, round_half_away_div
-from bankflow.functions.stays import STAY_ORDER, stay_order_key, stay_window
+from bankflow.functions.stays import STAY_ORDER_COLUMNS, stay_order, stay_order_key, stay_window
 from bankflow.functions.txn_types import (
     DEPOSIT,
     PURCHASE,
@@ -16,7 +16,7 @@ from bankflow.functions.txn_types import (
 __all__ = [
     "DEPOSIT",
     "PURCHASE",
-    "STAY_ORDER",
+    "STAY_ORDER_COLUMNS",
     "STUDY_TYPES",
     "WITHDRAWAL",
     "int_div_or_null",
@@ -28,6 +28,7 @@ __all__ = [
     "pct_two_decimals",
     "round_half_away_div",
     "signed_amount",
+    "stay_order",
     "stay_order_key",
     "stay_window",
 ]

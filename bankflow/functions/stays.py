@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 STAY_ORDER_COLUMNS = ("start_date", "end_date", "node_id", "region_id")
 
-STAY_ORDER = [F.asc_nulls_last(c) for c in STAY_ORDER_COLUMNS]
+
+def stay_order() -> list[Column]:
+    """Sort expressions of the stay order."""
+    return [F.asc_nulls_last(c) for c in STAY_ORDER_COLUMNS]
 
 
 def stay_window() -> WindowSpec:
     """Per-customer window in stay order."""
-    return Window.partitionBy("customer_id").orderBy(*STAY_ORDER)
+    return Window.partitionBy("customer_id").orderBy(*stay_order())
 
 
 def stay_order_key() -> Column:

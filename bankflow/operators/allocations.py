@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankflow.functions import STAY_ORDER, month_ends, round_half_away_div, stay_order_key, stay_window
+from bankflow.functions import month_ends, round_half_away_div, stay_order_key, stay_window
 
 # Percentile levels of the reallocation study: median, 80th and 95th.
 REALLOCATION_LEVELS = (0.5, 0.8, 0.95)
@@ -312,7 +312,6 @@ def validate_customer_nodes(nodes: DataFrame, regions: DataFrame) -> DataFrame:
 
 __all__ = [
     "REALLOCATION_LEVELS",
-    "STAY_ORDER",
     "allocation_history",
     "avg_reallocation_days",
     "current_allocation",

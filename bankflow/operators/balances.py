@@ -40,7 +40,6 @@ PIVOT_MAX_MONTHS = 24
 INCREASE_FACTOR = "1.05"
 DECREASE_FACTOR = "0.95"
 
-_NULL_LONG = F.lit(None).cast("long")
 
 
 def _type_amount(type_name: str) -> Column:
@@ -69,7 +68,7 @@ def _running_sum(nets: Column) -> Column:
         nets,
         lambda _, i: F.aggregate(
             F.slice(nets, 1, i + 1),
-            _NULL_LONG,
+            F.lit(None).cast("long"),
             lambda acc, x: F.when(x.isNull(), acc).when(acc.isNull(), x).otherwise(acc + x),
         ),
     )

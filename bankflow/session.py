@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -19,9 +21,15 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    from_context = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    from_context = sc.getCheckpointDir()
     if from_context:
         return from_context.rstrip("/")
+    if sc.master.startswith("local"):
+        # A single-machine session (development, tests): every task runs on
+        # this host, so a fresh scratch folder is shared by construction.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="bankflow-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise MissingSharedFolder(
         "set spark.checkpoint.dir to a folder on shared storage "
         "(or call sparkContext.setCheckpointDir)"
