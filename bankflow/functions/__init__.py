@@ -1,6 +1,6 @@
 """Column expressions shared by the operators (all built-in Spark functions)."""
 
-from bankflow.functions.dates import month_end, month_ends, month_name_padded
+from bankflow.functions.dates import month_end, month_ends, month_name_padded, month_number_name_padded
 from bankflow.functions.numeric import int_div_or_null, pct_two_decimals, round_half_away_div
 from bankflow.functions.stays import STAY_ORDER_COLUMNS, stay_order, stay_order_key, stay_window
 from bankflow.functions.txn_types import (
@@ -24,6 +24,7 @@ __all__ = [
     "month_end",
     "month_ends",
     "month_name_padded",
+    "month_number_name_padded",
     "normalised_type",
     "pct_two_decimals",
     "round_half_away_div",

@@ -23,6 +23,16 @@ def month_name_padded(date_col: str | Column) -> Column:
     return F.rpad(F.date_format(date_col, "MMMM"), 9, " ")
 
 
+def month_number_name_padded(month_col: str | Column) -> Column:
+    """The padded month name of a month number 1-12 (NULL stays NULL).
+
+    Used after aggregating by month number, so the name is formatted once
+    per group instead of once per input row.
+    """
+    col = F.col(month_col) if isinstance(month_col, str) else month_col
+    return month_name_padded(F.make_date(F.lit(2000), col, F.lit(1)))
+
+
 def _last_day(year: int, month: int) -> dt.date:
     return dt.date(year, month, calendar.monthrange(year, month)[1])
 

@@ -21,7 +21,7 @@ from bankflow.functions import (
     WITHDRAWAL,
     is_type,
     month_end,
-    month_name_padded,
+    month_number_name_padded,
     round_half_away_div,
 )
 from bankflow.sources.loaders import first_failure
@@ -81,11 +81,18 @@ def _type_counts():
 
 def monthly_activity(txns: DataFrame) -> DataFrame:
     """Per customer and month of year (years merged): counts of each study type."""
-    return txns.groupBy(
-        "customer_id",
-        F.month("txn_date").alias("month_num"),
-        month_name_padded("txn_date").alias("month_txn"),
-    ).agg(*_type_counts())
+    return (
+        txns.groupBy("customer_id", F.month("txn_date").alias("month_num"))
+        .agg(*_type_counts())
+        .select(
+            "customer_id",
+            "month_num",
+            month_number_name_padded("month_num").alias("month_txn"),
+            "count_deposit",
+            "count_purchase",
+            "count_withdraw",
+        )
+    )
 
 
 def _qualifies(min_deposits: int, min_spends: int):
@@ -120,14 +127,14 @@ def monthly_active_customers_by_year(
             "customer_id",
             F.year("txn_date").alias("txn_year"),
             F.month("txn_date").alias("month_num"),
-            month_name_padded("txn_date").alias("month_txn"),
         )
         .agg(*_type_counts())
     )
     return (
         activity.where(_qualifies(min_deposits, min_spends))
-        .groupBy("txn_year", "month_num", "month_txn")
+        .groupBy("txn_year", "month_num")
         .agg(F.count(F.lit(1)).alias("customer_count"))
+        .select("txn_year", "month_num", month_number_name_padded("month_num").alias("month_txn"), "customer_count")
     )
 
 

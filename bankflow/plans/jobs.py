@@ -360,3 +360,18 @@ def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_balance_quantiles(_txns(spark, data_dir))
+
+
+# Predictive views
+
+
+def balance_drop_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bankflow.operators import models
+
+    return models.balance_drop_classifier(_txns(spark, data_dir))
+
+
+def net_flow_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bankflow.operators import models
+
+    return models.net_flow_forecast(_txns(spark, data_dir), _nodes(spark, data_dir))
