@@ -29,7 +29,12 @@ from bankflow.functions import month_ends
 from bankflow.operators.balances import STUDY_FIRST_MONTH_END, STUDY_MONTHS, balance_arrays
 from bankflow.operators.customers import last_stay_region
 
-FEATURES = ["net_lag1", "net_lag2", "balance_lag1", "balance_lag2", "active_lag1", "active_lag2"]
+# balance_lag2 is left out of the features: it equals balance_lag1 - net_lag1.
+FEATURES = ["net_lag1", "net_lag2", "balance_lag1", "active_lag1", "active_lag2"]
+
+# A tiny ridge term keeps the normal equations solvable when a feature is
+# constant over the training windows (for example, every customer active).
+RIDGE = 1e-6
 
 
 def monthly_series(
@@ -120,7 +125,9 @@ def balance_drop_classifier(
 def fit_net_flow_model(series: DataFrame, months: int, last_target: int):
     """Linear regression of a month's net flow on the two months before it."""
     train = _training_windows(series, months, last_target)
-    lr = LinearRegression(featuresCol="features", labelCol="next_net_flow", regParam=0.0, maxIter=50)
+    lr = LinearRegression(
+        featuresCol="features", labelCol="next_net_flow", regParam=RIDGE, elasticNetParam=0.0, solver="normal"
+    )
     return Pipeline(stages=[_assembler(), lr]).fit(train)
 
 
