@@ -146,6 +146,20 @@ def region_node_moves(nodes: DataFrame) -> DataFrame:
     )
 
 
+def region_transfer_matrix(nodes: DataFrame) -> DataFrame:
+    """Per (region left, region entered): moves, distinct customers, mean days.
+
+    Built on region_node_moves, so a change of region counts even when the
+    node id stays the same; the diagonal holds moves within one region.
+    """
+    moves = region_node_moves(nodes)
+    return moves.groupBy("region_id", "next_region_id").agg(
+        F.count(F.lit(1)).alias("moves"),
+        F.count_distinct("customer_id").alias("customers"),
+        round_half_away_div(F.sum("duration"), F.count("duration")).alias("avg_days"),
+    )
+
+
 def node_run_moves(nodes: DataFrame) -> DataFrame:
     """Moves measured from the start of a whole run on one (region, node).
 
@@ -325,6 +339,7 @@ __all__ = [
     "region_node_moves",
     "region_switch_check",
     "region_switch_customers",
+    "region_transfer_matrix",
     "stay_length_percentiles",
     "total_unique_nodes",
     "validate_customer_nodes",

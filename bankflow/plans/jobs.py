@@ -129,6 +129,10 @@ def region_node_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocations.region_node_moves(_nodes(spark, data_dir))
 
 
+def region_transfer_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return allocations.region_transfer_matrix(_nodes(spark, data_dir))
+
+
 def region_switch_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocations.region_switch_customers(_nodes(spark, data_dir))
 
