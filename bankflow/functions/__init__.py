@@ -2,7 +2,7 @@
 
 from bankflow.functions.dates import month_end, month_ends, month_name_padded, month_number_name_padded
 from bankflow.functions.numeric import int_div_or_null, pct_two_decimals, round_half_away_div
-from bankflow.functions.stays import STAY_ORDER_COLUMNS, stay_order, stay_order_key, stay_window
+from bankflow.functions.stays import STAY_ORDER_COLUMNS, stay_order, stay_order_key
 from bankflow.functions.txn_types import (
     DEPOSIT,
     PURCHASE,
@@ -31,5 +31,4 @@ __all__ = [
     "signed_amount",
     "stay_order",
     "stay_order_key",
-    "stay_window",
 ]

@@ -15,7 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankflow.functions import month_ends, round_half_away_div, stay_order_key, stay_window
+from bankflow.functions import month_ends, round_half_away_div, stay_order_key
+from bankflow.operators.sequence import drop_pieces, walk_stays
 
 # Percentile levels of the reallocation study: median, 80th and 95th.
 REALLOCATION_LEVELS = (0.5, 0.8, 0.95)
@@ -90,24 +91,29 @@ def region_switch_customers(nodes: DataFrame) -> DataFrame:
 
 
 def allocation_history(nodes: DataFrame) -> DataFrame:
-    """Every stay with its length in days and its 1-based position, sorted by customer."""
-    return nodes.select(
-        "*",
+    """Every stay with its length in days and its 1-based position, sorted by customer.
+
+    Within a customer the rows come in position order, which also lets the
+    final sort split one customer's long history across partitions.
+    """
+    walked = drop_pieces(walk_stays(nodes, position="row_num"))
+    return walked.select(
+        *nodes.columns,
         F.datediff("end_date", "start_date").alias("diff_date"),
-        F.row_number().over(stay_window()).cast("long").alias("row_num"),
-    ).orderBy(F.asc_nulls_last("customer_id"))
+        "row_num",
+    ).orderBy(F.asc_nulls_last("customer_id"), "row_num")
 
 
 def _next_stay(nodes: DataFrame) -> DataFrame:
-    w = stay_window()
-    return nodes.select(
+    walked = walk_stays(nodes, ["node_id", "region_id", "start_date"], next="_next")
+    return walked.select(
         "customer_id",
         "region_id",
         "node_id",
         "start_date",
-        F.lead("node_id").over(w).alias("next_node_id"),
-        F.lead("region_id").over(w).alias("next_region_id"),
-        F.lead("start_date").over(w).alias("next_start_date"),
+        F.col("_next.node_id").alias("next_node_id"),
+        F.col("_next.region_id").alias("next_region_id"),
+        F.col("_next.start_date").alias("next_start_date"),
     )
 
 
@@ -167,34 +173,22 @@ def node_run_moves(nodes: DataFrame) -> DataFrame:
     fall into the same run, so they count once. Each run followed by another
     run is a move lasting from this run's start to the next run's start.
     """
-    w = stay_window()
-    starts = (
-        nodes.where(F.col("node_id").isNotNull())
-        .select(
-            "customer_id",
-            "region_id",
-            "node_id",
-            "start_date",
-            "end_date",
-            (
-                F.lag("node_id").over(w).eqNullSafe(F.col("node_id"))
-                & F.lag("region_id").over(w).eqNullSafe(F.col("region_id"))
-            ).alias("continues_run"),
+    stays = walk_stays(nodes.where(F.col("node_id").isNotNull()), ["node_id", "region_id"], prev="_prev")
+    starts = stays.where(
+        ~(
+            F.col("_prev.node_id").eqNullSafe(F.col("node_id"))
+            & F.col("_prev.region_id").eqNullSafe(F.col("region_id"))
         )
-        .where(~F.col("continues_run"))
-    )
+    ).drop("_prev")
+    # The run starts keep the pieces of the first walk, so this walk adds no
+    # range exchange of its own.
     return (
-        starts.select(
-            "customer_id",
-            "region_id",
-            "start_date",
-            F.lead("start_date").over(w).alias("next_run_start"),
-        )
-        .where(F.col("next_run_start").isNotNull())
+        walk_stays(starts, ["start_date"], next="_next_run")
+        .where(F.col("_next_run").isNotNull())
         .select(
             "customer_id",
             "region_id",
-            F.datediff("next_run_start", "start_date").alias("duration"),
+            F.datediff("_next_run.start_date", "start_date").alias("duration"),
         )
     )
 

@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankflow.functions import DEPOSIT, is_type, month_ends, stay_order_key, stay_window
+from bankflow.functions import DEPOSIT, is_type, month_ends, stay_order_key
+from bankflow.operators.sequence import walk_stays
 from bankflow.operators.balances import STUDY_FIRST_MONTH_END, STUDY_MONTHS, balance_arrays
 
 
@@ -64,15 +65,15 @@ def customer_profile(
     the same partitioning; the ledger side is the balance pivot with the
     per-customer counts added to the same aggregation.
     """
-    w = stay_window()
     nodes_side = (
-        nodes.select(
+        walk_stays(nodes, ["node_id"], next="_next")
+        .select(
             "customer_id",
             "region_id",
             "node_id",
             "start_date",
             "end_date",
-            (F.lead("node_id").over(w) != F.col("node_id")).alias("is_move"),
+            (F.col("_next.node_id") != F.col("node_id")).alias("is_move"),
         )
         .groupBy("customer_id")
         .agg(

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankflow.functions import stay_window
+from bankflow.operators.sequence import walk_stays
 
 STEADY_STATE_SCHEMA = "region_id int, node_id int, share double"
 
@@ -24,12 +24,11 @@ RANK_TOLERANCE = 1e-9
 
 def node_transitions(nodes: DataFrame) -> DataFrame:
     """Counts of moves from one node to another within the same region."""
-    w = stay_window()
-    steps = nodes.select(
+    steps = walk_stays(nodes, ["node_id", "region_id"], next="_to").select(
         "region_id",
         "node_id",
-        F.lead("node_id").over(w).alias("to_node"),
-        F.lead("region_id").over(w).alias("to_region"),
+        F.col("_to.node_id").alias("to_node"),
+        F.col("_to.region_id").alias("to_region"),
     )
     return (
         steps.where(
