@@ -10,15 +10,19 @@ from bankflow.operators import activity, allocations
 from bankflow.sources import publish
 
 
-def region_overview(nodes: DataFrame, regions: DataFrame) -> DataFrame:
+def region_overview(nodes: DataFrame, regions: DataFrame, moves: DataFrame | None = None) -> DataFrame:
     """Per known region with stays: stays, distinct nodes and customers, and
-    the exact reallocation percentiles (NULL when the region has no move)."""
+    the exact reallocation percentiles (NULL when the region has no move).
+
+    `moves` are the node moves of `nodes`, when already computed."""
     per_region = nodes.groupBy("region_id").agg(
         F.count(F.lit(1)).alias("number_of_nodes"),
         F.count_distinct("node_id").alias("num_unique_nodes"),
         F.count_distinct("customer_id").alias("num_unique_customer"),
     )
-    pct = allocations.reallocation_percentiles(allocations.node_moves(nodes))
+    if moves is None:
+        moves = allocations.node_moves(nodes)
+    pct = allocations.reallocation_percentiles(moves)
     return (
         regions.select("region_id", "region_name")
         .join(per_region, "region_id", "inner")
@@ -37,15 +41,17 @@ def region_overview(nodes: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def node_exploration_report(nodes: DataFrame, regions: DataFrame, out_dir: str) -> DataFrame:
-    """Write the allocation study's single figures and per-region report; return the report."""
+    """Write the allocation study's single figures, the node moves behind them
+    and the per-region report; return the report."""
+    spark = nodes.sparkSession
     base = out_dir.rstrip("/")
     publish.publish(allocations.total_unique_nodes(nodes), f"{base}/total_unique_nodes")
     publish.publish(allocations.region_switch_check(nodes), f"{base}/region_switch_check")
-    publish.publish(
-        allocations.avg_reallocation_days(allocations.node_moves(nodes)), f"{base}/avg_reallocation_days"
-    )
-    version = publish.publish(region_overview(nodes, regions), f"{base}/node_exploration_report")
-    return nodes.sparkSession.read.parquet(version)
+    # The moves feed two results; writing them once runs the ordered walk once.
+    moves = spark.read.parquet(publish.publish(allocations.node_moves(nodes), f"{base}/node_moves"))
+    publish.publish(allocations.avg_reallocation_days(moves), f"{base}/avg_reallocation_days")
+    version = publish.publish(region_overview(nodes, regions, moves), f"{base}/node_exploration_report")
+    return spark.read.parquet(version)
 
 
 def transaction_report(txns: DataFrame, out_dir: str) -> DataFrame:

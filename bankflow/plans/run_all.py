@@ -4,7 +4,8 @@ Each result is written to `<out_dir>/<result_name>` through a staging folder
 and renamed into place once committed, so a result is either complete or
 absent. A rerun after a stop skips the results already present and writes
 the rest. The closing-balance history is written before the cohort shares,
-which are computed from that written table.
+which are computed from that written table; the node moves are written once
+below `_work/` and both move summaries read them.
 """
 
 from __future__ import annotations
@@ -43,7 +44,12 @@ def _analyses(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, Cal
     nodes = tables.customer_nodes(spark, data_dir)
     regions = tables.regions(spark, data_dir)
     txns = tables.customer_transactions(spark, data_dir)
-    moves = allocations.node_moves(nodes)
+    def written_moves() -> DataFrame:
+        # Both move summaries read one written copy of the moves, so the
+        # ordered walk runs once and a resumed run does not repeat it.
+        target = f"{out_dir.rstrip('/')}/_work/node_moves"
+        publish.publish_once(allocations.node_moves(nodes), target)
+        return spark.read.parquet(target)
 
     def cohort_shares() -> DataFrame:
         history = spark.read.parquet(f"{out_dir.rstrip('/')}/closing_balance_history")
@@ -55,8 +61,8 @@ def _analyses(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, Cal
         "customers_per_region": lambda: allocations.customers_per_region(nodes, regions),
         "region_switch_check": lambda: allocations.region_switch_check(nodes),
         "allocation_history": lambda: allocations.allocation_history(nodes),
-        "avg_reallocation_days": lambda: allocations.avg_reallocation_days(moves),
-        "reallocation_percentiles": lambda: allocations.reallocation_percentiles(moves),
+        "avg_reallocation_days": lambda: allocations.avg_reallocation_days(written_moves()),
+        "reallocation_percentiles": lambda: allocations.reallocation_percentiles(written_moves()),
         "txn_type_summary": lambda: activity.txn_type_summary(txns),
         "deposit_averages": lambda: activity.deposit_averages(activity.customer_deposit_totals(txns)),
         "monthly_active_customers": lambda: activity.monthly_active_customers(activity.monthly_activity(txns)),
