@@ -75,6 +75,19 @@ def window_features(series: DataFrame, target: int) -> DataFrame:
     )
 
 
+def _fit_on_cached(series: DataFrame, fit):
+    """Fit with the series cached for the training passes only.
+
+    The cache is released once the model is fitted, so repeated runs do not
+    pile up cached copies; scoring recomputes the series in one pass.
+    """
+    cached = series.cache()
+    try:
+        return fit(cached)
+    finally:
+        cached.unpersist()
+
+
 def _assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=FEATURES, outputCol="features")
 
@@ -108,8 +121,8 @@ def balance_drop_classifier(
     """
     if months < 3:
         raise ValueError("the classifier needs at least three months")
-    series = monthly_series(txns, first_month_end, months).cache()
-    model = fit_balance_drop_model(series, months, months - 1)
+    series = monthly_series(txns, first_month_end, months)
+    model = _fit_on_cached(series, lambda s: fit_balance_drop_model(s, months, months - 1))
     latest = window_features(series, months)
     scored = model.transform(latest)
     next_month = month_ends(first_month_end, months + 1)[-1]
@@ -141,8 +154,8 @@ def net_flow_forecast(
     and the region's total forecast (for liquidity planning)."""
     if months < 3:
         raise ValueError("the forecast needs at least three months")
-    series = monthly_series(txns, first_month_end, months).cache()
-    model = fit_net_flow_model(series, months, months - 1)
+    series = monthly_series(txns, first_month_end, months)
+    model = _fit_on_cached(series, lambda s: fit_net_flow_model(s, months, months - 1))
     forecast = model.transform(window_features(series, months)).select(
         "customer_id", F.col("prediction").alias("forecast_net_flow")
     )
