@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankflow import schemas
-from bankflow.operators import activity, allocations, approx, balances, changes, customers, feed
+from bankflow.operators import activity, allocations, approx, balances, changes, customers, feed, reconcile
 from bankflow.plans import reports
 from bankflow.plans import run_all as run_all_plan
 from bankflow.session import shared_dir
@@ -316,6 +316,13 @@ def ingest_txn_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(version).select(*feed.LEDGER_COLUMNS)
 
 
+def feed_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's ledger (latest valid version per event, from the feed table)
+    against customer_transactions, per customer and month end."""
+    ledger, _ = feed.feed_ledger(tables.txn_feed(spark, data_dir))
+    return reconcile.feed_ledger_reconciliation(ledger, _txns(spark, data_dir))
+
+
 def stream_txn_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.stream_type_summary(_current_events(spark, data_dir))
 
