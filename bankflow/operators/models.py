@@ -8,6 +8,8 @@ feature building is one aggregation and training is distributed by MLlib.
   following month? Logistic regression on the last two months' flows and
   balances; trained on windows ending before the last month, checked on the
   last month, then applied to every customer's latest window.
+- balance_drop_classifier_evaluation: the classifier's held-out precision,
+  recall and accuracy per month, trained only on earlier months.
 - net_flow_forecast: next month's net flow per customer (linear regression on
   the last two flows and the balance), with the forecast summed per region for
   liquidity planning.
@@ -135,6 +137,65 @@ def balance_drop_classifier(
     )
 
 
+EVALUATION_SCHEMA = (
+    "month_end date, customers long, actual_negative long, predicted_negative long, "
+    "true_positive long, precision double, recall double, accuracy double, majority_accuracy double"
+)
+
+
+def _confusion(scored: DataFrame, month: dt.date) -> DataFrame:
+    actual = F.col("next_negative") == 1.0
+    predicted = F.col("prediction") == 1.0
+    n = F.count(F.lit(1))
+    pos = F.count(F.when(actual, 1))
+    pred = F.count(F.when(predicted, 1))
+    tp = F.count(F.when(actual & predicted, 1))
+    right = F.count(F.when(actual == predicted, 1))
+    return scored.agg(
+        F.lit(month).alias("month_end"),
+        n.alias("customers"),
+        pos.alias("actual_negative"),
+        pred.alias("predicted_negative"),
+        tp.alias("true_positive"),
+        F.when(pred > 0, tp / pred).alias("precision"),
+        F.when(pos > 0, tp / pos).alias("recall"),
+        F.when(n > 0, right / n).alias("accuracy"),
+        F.when(n > 0, F.greatest(pos, n - pos) / n).alias("majority_accuracy"),
+    )
+
+
+def balance_drop_classifier_evaluation(
+    txns: DataFrame,
+    first_month_end: dt.date | str = STUDY_FIRST_MONTH_END,
+    months: int = STUDY_MONTHS,
+) -> DataFrame:
+    """Held-out quality of the negative-balance score, one row per month.
+
+    For each month with at least one earlier labelled month, the classifier
+    is trained on the windows whose target lies before it and scored on that
+    month's windows: precision, recall and accuracy of the prediction, beside
+    the accuracy of always guessing the majority class. The loop runs over
+    months (a handful), each step being a distributed fit and aggregate.
+    """
+    if months < 4:
+        raise ValueError("the evaluation needs at least four months")
+    series = monthly_series(txns, first_month_end, months)
+    ends = month_ends(first_month_end, months)
+    frames = []
+    cached = series.cache()
+    try:
+        for target in range(3, months):
+            model = fit_balance_drop_model(cached, months, target - 1)
+            held_out = window_features(cached, target).where(F.col("next_negative").isNotNull())
+            frames.append(_confusion(model.transform(held_out), ends[target]))
+    finally:
+        cached.unpersist()
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def fit_net_flow_model(series: DataFrame, months: int, last_target: int):
     """Linear regression of a month's net flow on the two months before it."""
     train = _training_windows(series, months, last_target)

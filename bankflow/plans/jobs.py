@@ -376,6 +376,12 @@ def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # Predictive views
 
 
+def balance_drop_classifier_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bankflow.operators import models
+
+    return models.balance_drop_classifier_evaluation(_txns(spark, data_dir))
+
+
 def balance_drop_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     from bankflow.operators import models
 

@@ -139,3 +139,23 @@ def test_net_flow_forecast_recovers_linear_trends(spark):
         totals[r["region_id"]] = totals.get(r["region_id"], 0.0) + r["forecast_net_flow"]
     for r in got.values():
         assert r["region_forecast_net_flow"] == pytest.approx(totals[r["region_id"]], abs=1e-6)
+
+
+def test_classifier_evaluation_counts_match_a_python_tally(spark):
+    txns = tables.customer_transactions(spark, data_dir("sf0.01"))
+    got = models.balance_drop_classifier_evaluation(txns).collect()
+    assert [r["month_end"] for r in got] == [dt.date(2020, 4, 30)]
+    row = got[0]
+    series = models.monthly_series(txns)
+    model = models.fit_balance_drop_model(series, 4, 2)
+    held_out = model.transform(models.window_features(series, 3).where(F.col("next_negative").isNotNull()))
+    pairs = [(r[0] == 1.0, r[1] == 1.0) for r in held_out.select("next_negative", "prediction").collect()]
+    n = len(pairs)
+    pos = sum(a for a, _ in pairs)
+    pred = sum(p for _, p in pairs)
+    tp = sum(a and p for a, p in pairs)
+    assert (row["customers"], row["actual_negative"], row["predicted_negative"], row["true_positive"]) == (n, pos, pred, tp)
+    assert row["precision"] == pytest.approx(tp / pred)
+    assert row["recall"] == pytest.approx(tp / pos)
+    assert row["accuracy"] == pytest.approx(sum(a == p for a, p in pairs) / n)
+    assert row["majority_accuracy"] == pytest.approx(max(pos, n - pos) / n)
