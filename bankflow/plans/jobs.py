@@ -348,10 +348,21 @@ def stream_monthly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.monthly_net_flow_from_events(current)
 
 
-def stream_current_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def _captured_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     wd = work_dir(spark, data_dir, "streams/node_changes")
     log_dir = feed_stream.capture(spark, tables.table_path(data_dir, "node_changes"), schemas.NODE_CHANGES, wd)
-    return changes.current_stays_from_changes(feed_stream.captured(spark, log_dir, schemas.NODE_CHANGES))
+    return feed_stream.captured(spark, log_dir, schemas.NODE_CHANGES)
+
+
+def stream_current_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.current_stays_from_changes(_captured_changes(spark, data_dir))
+
+
+def stream_node_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end node occupancy of the allocation history with the streamed
+    changes applied: the batch occupancy, kept current by the change stream."""
+    merged = changes.merge_node_changes(_nodes(spark, data_dir), _captured_changes(spark, data_dir))
+    return allocations.node_monthly_occupancy(merged)
 
 
 # Approximate variants

@@ -14,8 +14,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from bankflow import schemas
-from bankflow.operators import changes, feed
+from bankflow.operators import allocations, changes, feed
 from bankflow.reference_sql import reference_sql
+from bankflow.sources import tables
 from bankflow.streaming import feed_stream
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
@@ -93,5 +94,10 @@ def test_node_change_stream(spark):
     feed_stream.capture(spark, watched, schemas.NODE_CHANGES, work)
     _arrive(staged[1:], watched)
     log = feed_stream.capture(spark, watched, schemas.NODE_CHANGES, work)
-    current = changes.current_stays_from_changes(feed_stream.captured(spark, log, schemas.NODE_CHANGES))
-    assert_same_rows(current, duck_for(data_dir("odd")), reference_sql("stream_current_allocation"))
+    captured = feed_stream.captured(spark, log, schemas.NODE_CHANGES)
+    con = duck_for(data_dir("odd"))
+    current = changes.current_stays_from_changes(captured)
+    assert_same_rows(current, con, reference_sql("stream_current_allocation"))
+    nodes = tables.customer_nodes(spark, data_dir("odd"))
+    occupancy = allocations.node_monthly_occupancy(changes.merge_node_changes(nodes, captured))
+    assert_same_rows(occupancy, con, reference_sql("stream_node_occupancy"))
