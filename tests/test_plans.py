@@ -139,3 +139,16 @@ def test_node_run_moves_walks_twice_over_one_range_cut(spark, folder):
         assert sorted(_full_exchanges(plan)) == ["hashpartitioning", "rangepartitioning"]
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_reconciliation_joins_the_aggregates_without_another_shuffle(spark, folder):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(jobs.feed_ledger_reconciliation(spark, folder))
+        # Latest version per event, then one aggregate per side; the full
+        # outer join reuses the aggregates' partitioning.
+        assert _exchanges(plan) == ["hashpartitioning", "hashpartitioning", "hashpartitioning"]
+        schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
+        assert schemas and not any("memo" in s or "channel" in s for s in schemas)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
