@@ -27,5 +27,5 @@ def save(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to a fresh folder and return the written table."""
     spark = df.sparkSession
     path = new_folder(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
