@@ -258,6 +258,12 @@ def group_similar(docs: DataFrame, size: int = NGRAM_WORDS) -> DataFrame:
     )
 
 
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """`docs` (doc_id, text and others) without those similar to one of a smaller id in their group."""
+    repeated = group_similar(docs.where("doc_id is not null")).where("doc_id != component_id").select("doc_id")
+    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+
+
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the size of its set of 5-word shingles and the group of similar documents it is in."""
     return group_similar(spark.read.parquet(f"{data_dir}/documents.parquet")).withColumnRenamed("n_ngrams", "n_shingles")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankflow.llm.labels import held_out, training_labels
@@ -21,7 +21,8 @@ from bankflow.llm.scratch import save
 
 #: Part of a class covariance that the diagonal of the common covariance replaces.
 SHRINKAGE = 0.1
-BAD_SCORE_LIMIT = 0.3
+#: Score from which a document counts as good.
+GOOD = 0.3
 PUNCTUATION = b".,;:!?'\"()-"
 DIGITS = b"0123456789"
 SPACE = b" \t\n\r\x0b\x0c"
@@ -65,15 +66,14 @@ def text_statistics(text: str) -> list[float]:
     ]
 
 
-def document_statistics(docs: DataFrame) -> DataFrame:
-    """(doc_id, stats) of every whole text in `docs` (doc_id, text); null counts as empty."""
+def statistics_of(text: str) -> Column:
+    """`text_statistics` of a column of whole texts; null counts as empty."""
 
-    def measure(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            stats = [text_statistics(text) for text in batch["text"].fillna("")]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "stats": stats})
+    @F.pandas_udf("array<double>")
+    def measure(texts: pd.Series) -> pd.Series:
+        return texts.map(text_statistics)
 
-    return docs.select("doc_id", "text").mapInPandas(measure, "doc_id bigint, stats array<double>")
+    return measure(F.coalesce(F.col(text), F.lit("")))
 
 
 @dataclass(frozen=True)
@@ -131,30 +131,30 @@ def fit_discriminant(
     return classes
 
 
-def score_quality(stats: DataFrame, classes: dict[int, Gaussian]) -> DataFrame:
-    """(doc_id, score): probability of label 1. With one class known, all rows belong to it; with none, 0.5."""
+def quality_of(stats: str, classes: dict[int, Gaussian]) -> Column:
+    """Probability of label 1 for a column of statistics. A class that is alone gets every row; without any, 0.5."""
+    if len(classes) < 2:
+        return F.lit(float(next(iter(classes), 0.5)))
 
-    def score(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(classes) < 2 or batch.empty:
-                scores = np.full(len(batch), float(next(iter(classes), 0.5)))
-            else:
-                x = np.stack(batch["stats"])
-                odds = classes[1].log_density(x) - classes[0].log_density(x)
-                scores = 1.0 / (1.0 + np.exp(-np.clip(odds, -500, 500)))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores})
+    @F.pandas_udf("double")
+    def score(column: pd.Series) -> pd.Series:
+        if column.empty:
+            return pd.Series([], dtype=float)
+        x = np.stack(column)
+        odds = classes[1].log_density(x) - classes[0].log_density(x)
+        return pd.Series(1.0 / (1.0 + np.exp(-np.clip(odds, -500, 500))))
 
-    return stats.mapInPandas(score, "doc_id bigint, score double")
+    return score(stats)
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learnt from all labels that training may use."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    stats = save(document_statistics(docs), "text-statistics")
+    stats = save(docs.select("doc_id", statistics_of("text").alias("stats")), "text-statistics")
     classes = fit_discriminant(class_moments(stats.join(training_labels(spark, data_dir, "quality"), "doc_id")))
-    return score_quality(stats, classes).select(
+    return stats.withColumn("score", quality_of("stats", classes)).select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),
         "score",
-        (F.col("score") >= BAD_SCORE_LIMIT).cast("int").alias("predicted"),
+        (F.col("score") >= GOOD).cast("int").alias("predicted"),
     )

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankflow.llm.labels import held_out, training_labels
@@ -30,7 +30,9 @@ PREFIX_LENGTHS = (4, 5, 6, 7)
 WORD_OR_END = re.compile(r"\w+|[.!?\n]+")
 SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?\n]+|$)")
 CACHED_WORDS = 500_000
-SCORE_SCHEMA = "doc_id bigint, score double, offending array<struct<start:int,end:int,score:double>>"
+SCORE = "score double, offending array<struct<start:int,end:int,score:double>>"
+#: Score from which a sentence or a document is toxic.
+TOXIC = 0.5
 
 
 def word_features(word: str) -> list[str]:
@@ -73,13 +75,13 @@ class ToxicityModel:
             return float(sigmoid(np.array(self.bias)))
         return float(-np.expm1(np.log1p(-np.minimum(sentences, 1 - 1e-12)).sum()))
 
-    def offending(self, text: str, least: float = 0.5) -> list[tuple[int, int, float]]:
-        """(start, end, score) of the sentences that score `least` or more, by code points."""
+    def offending(self, text: str, least: float) -> list[dict]:
+        """Start, end (code points) and score of the sentences that score `least` or more."""
         found = []
         for sentence in SENTENCE.finditer(text):
             scores = self.sentence_scores(sentence.group())
             if len(scores) and scores.max() >= least:
-                found.append((sentence.start(), sentence.end(), float(scores.max())))
+                found.append({"start": sentence.start(), "end": sentence.end(), "score": float(scores.max())})
         return found
 
 
@@ -189,37 +191,42 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAININ
     return ToxicityModel({f: float(weights[i]) for f, i in features.items() if weights[i]}, bias)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """(doc_id, score, offending) of every whole text in `docs` (doc_id, text).
+def toxicity_of(text: str, model: ToxicityModel, with_sentences: bool = True) -> Column:
+    """(score, offending) of each whole text of a column, by code in the executors.
 
     Null and empty texts score as one sentence without features. `offending`
-    lists the sentences that score 0.5 or more.
+    lists the (start, end, score) of sentences that score TOXIC or more, by
+    code points; it stays empty without `with_sentences`.
     """
 
-    def score(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf(SCORE)
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = batch["text"].fillna("")
-            scores = [model.score(text) for text in texts]
-            spans = [model.offending(text) if s >= 0.5 else [] for text, s in zip(texts, scores, strict=True)]
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"],
-                    "score": scores,
-                    "offending": [[dict(zip(("start", "end", "score"), s, strict=True)) for s in x] for x in spans],
-                }
-            )
+            scores = [model.score(text) for text in batch]
+            spans = [
+                model.offending(text, TOXIC) if with_sentences and s >= TOXIC else []
+                for text, s in zip(batch, scores, strict=True)
+            ]
+            yield pd.DataFrame({"score": scores, "offending": spans})
 
-    return docs.select("doc_id", "text").mapInPandas(score, SCORE_SCHEMA)
+    return score(F.coalesce(F.col(text), F.lit("")))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of `docs` (doc_id, text and others) whose text isn't toxic, learnt from `labels`."""
+    model = fit_toxicity(docs, labels)
+    return docs.where(toxicity_of("text", model, with_sentences=False)["score"] < TOXIC)
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels that training may use."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     model = fit_toxicity(docs, training_labels(spark, data_dir, "toxic"))
-    return score_toxicity(docs, model).select(
+    scored = docs.select("doc_id", toxicity_of("text", model).alias("found"))
+    return scored.select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),
-        "score",
-        (F.col("score") >= 0.5).cast("int").alias("predicted"),
-        "offending",
+        "found.score",
+        (F.col("found.score") >= TOXIC).cast("int").alias("predicted"),
+        "found.offending",
     )
