@@ -32,8 +32,6 @@ BLOCK_ENTRIES = 2_000_000
 SHIPPED_ENTRIES = 1_000_000
 #: Bits of an n-gram's hash that tell it apart within its block; the higher ones choose the block.
 COLUMN_BITS = 40
-#: Rounds in which each column's documents are compared with one of them only.
-LEADER_ROUNDS = 2
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 ENTRY_COLUMNS = "block bigint, docs binary, counts binary, low binary, high binary"
 SHARED_COLUMNS = "doc_id bigint, columns array<struct<holders:int,column:bigint>>"
@@ -170,8 +168,16 @@ def _similar(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def _sizes_fit(n: str, m: str) -> Column:
-    return 100 * F.least(n, m) >= MIN_PERCENT * F.greatest(n, m)
+def _can_reach(left: str, right: str) -> Column:
+    """Whether two documents that share this column first can be similar.
+
+    Overlap and union of similar sets of n and m n-grams are so large that the
+    overlap is at least MIN_PERCENT * (n + m) / (100 + MIN_PERCENT). It is at
+    most what either row has from the column on.
+    """
+    sizes = F.col(f"{left}.n_ngrams") + F.col(f"{right}.n_ngrams")
+    rest = F.least(f"{left}.rest", f"{right}.rest")
+    return (100 + MIN_PERCENT) * rest >= MIN_PERCENT * sizes
 
 
 def similar_links(rows: DataFrame) -> DataFrame:
@@ -179,45 +185,58 @@ def similar_links(rows: DataFrame) -> DataFrame:
 
     `columns` lists a row's shared columns, rarest first. Similar documents
     share one of their first few. In each such column all documents are first
-    compared with one leader; then all pairs that are still unconnected.
+    compared with one leader. That connects most of a group of copies; only
+    documents outside a column's largest component are then compared with all
+    that they aren't connected to.
     """
     spark = rows.sparkSession
-    n_first = (F.size("columns") - _least_overlap(F.col("n_ngrams")) + 1).cast("int")
+    n_first = F.size("columns") - _least_overlap(F.col("n_ngrams")) + 1
+    first = F.slice("columns", F.lit(1), n_first.cast("int"))
     postings = save(
-        rows.select("doc_id", "n_ngrams", F.explode(F.slice("columns", F.lit(1), n_first)).alias("column")), "postings"
+        rows.select("doc_id", "n_ngrams", F.size("columns").alias("n_shared"), F.posexplode(first).alias("at", "column")).select(
+            "column",
+            F.struct("doc_id", "n_ngrams", (F.col("n_shared") - F.col("at")).alias("rest")).alias("member"),
+            (F.col("n_shared") / F.col("n_ngrams")).alias("centrality"),
+        ),
+        "postings",
     )
     links = spark.createDataFrame([], "a bigint, b bigint")
-    placed = postings.withColumn("component", F.col("doc_id"))
-    for round_no in range(LEADER_ROUNDS + 1):
-        member = F.struct("doc_id", "n_ngrams", "component")
-        if round_no < LEADER_ROUNDS:
-            partners = save(
-                placed.groupBy("column")
-                .agg(F.min_by(member, F.xxhash64("doc_id", F.lit(round_no))).alias("other"), F.min("component").alias("c"), F.max("component").alias("d"))
-                .where("c < d")
-                .select("column", "other"),
-                "leaders",
+    placed = postings.withColumn("component", F.col("member.doc_id"))
+    ids = [f("member.doc_id", "other.doc_id").alias(name) for f, name in ((F.greatest, "a"), (F.least, "b"))]
+    # the most central document first, as the original of a group of copies is, then any
+    for leadership in (F.struct(-F.col("centrality"), "member.doc_id"), F.struct(F.xxhash64("member.doc_id"), "member.doc_id")):
+        leaders = save(
+            placed.groupBy("column")
+            .agg(
+                F.min_by(F.struct("member", "component"), leadership).alias("leader"),
+                (F.min("component") < F.max("component")).alias("is_split"),
             )
-            apart = F.col("component") != F.col("other.component")
-        else:
-            partners = placed.select("column", member.alias("other"))
-            apart = F.col("component") < F.col("other.component")
-        pairs = (
-            placed.join(partners, "column")
-            .where(apart & _sizes_fit("n_ngrams", "other.n_ngrams"))
-            .select(F.greatest("doc_id", "other.doc_id").alias("a"), F.least("doc_id", "other.doc_id").alias("b"))
-            .distinct()
+            .where("is_split")
+            .select("column", F.col("leader.member").alias("other"), F.col("leader.component").alias("other_component")),
+            "leaders",
         )
-        links = save(links.union(_similar(pairs, rows)), "similar-pairs")
-        if round_no < LEADER_ROUNDS:
-            found = connected_components(links)
-            placed = save(
-                postings.join(found, postings["doc_id"] == found["node"], "left").select(
-                    *postings.columns, F.coalesce("component", "doc_id").alias("component")
-                ),
-                "placed",
-            )
-    return links
+        pairs = placed.join(leaders, "column").where((F.col("component") != F.col("other_component")) & _can_reach("member", "other"))
+        links = save(links.union(_similar(pairs.select(ids).distinct(), rows)), "similar-pairs")
+        found = connected_components(links)
+        placed = save(
+            postings.join(found, F.col("member.doc_id") == F.col("node"), "left").select(
+                *postings.columns, F.coalesce("component", "member.doc_id").alias("component")
+            ),
+            "placed",
+        )
+    largest = save(
+        placed.groupBy("column", "component")
+        .agg(F.count("*").alias("n"), F.min("member.n_ngrams").alias("smallest"))
+        .groupBy("column")
+        .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.min("smallest").alias("smallest"), F.count("*").alias("parts"))
+        .where("parts > 1"),
+        "largest-components",
+    )
+    reaches_any = (100 + MIN_PERCENT) * F.col("member.rest") >= MIN_PERCENT * (F.col("member.n_ngrams") + F.col("smallest"))
+    outside = placed.join(largest, "column").where((F.col("component") != F.col("main")) & reaches_any)
+    others = placed.select("column", F.col("member").alias("other"), F.col("component").alias("other_component"))
+    pairs = outside.join(others, "column").where((F.col("component") != F.col("other_component")) & _can_reach("member", "other"))
+    return links.union(_similar(pairs.select(ids).distinct(), rows))
 
 
 def group_similar(docs: DataFrame, size: int = NGRAM_WORDS) -> DataFrame:
