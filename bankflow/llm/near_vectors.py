@@ -71,17 +71,17 @@ def link_blocks(min_cosine: float):
 
     def link(table: pa.Table) -> pa.Table:
         ids, copies = table["vec_id"].to_numpy(), table["copies"].to_numpy()
-        x, is_low = matrix(table, "vector"), table["is_low"].to_numpy()
-        low = np.flatnonzero(is_low)
-        high = np.flatnonzero(~is_low) if not is_low.all() else low
+        x, side = matrix(table, "vector"), table["side"].to_numpy()
+        alone = side[0] == 0
+        low, high = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
         close = x[low] @ x[high].T >= min_cosine - 1e-15
-        if high is low:
+        if alone:
             np.fill_diagonal(close, False)
         rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
         close, low, high = close[np.ix_(rows, columns)], low[rows], high[columns]
         links = np.zeros(len(ids), np.int64)
         np.add.at(links, low, close @ copies[high])
-        if not np.array_equal(low, high):
+        if not alone:
             np.add.at(links, high, copies[low] @ close)
         leader, before = ids.copy(), None
         while len(low) and not np.array_equal(leader, before):
@@ -148,7 +148,8 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
             "kind",
             F.least("home", "visited").alias("low"),
             F.greatest("home", "visited").alias("high"),
-            (F.col("home") <= F.col("visited")).alias("is_low"),
+            # -1 and 1 for the two blocks of a pair, 0 for a block that meets itself
+            F.when(F.col("home") == F.col("visited"), 0).when(F.col("home") < F.col("visited"), -1).otherwise(1).alias("side"),
         )
         .groupBy("kind", "low", "high")
         .applyInArrow(link_blocks(min_cosine), LINKED),

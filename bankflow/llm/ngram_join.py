@@ -34,7 +34,7 @@ SHIPPED_ENTRIES = 1_000_000
 COLUMN_BITS = 40
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 ENTRY_COLUMNS = "block bigint, docs binary, counts binary, low binary, high binary"
-SHARED_COLUMNS = "doc_id bigint, columns array<struct<holders:int,column:bigint>>"
+SHARED_COLUMNS = "bucket bigint, docs binary, counts binary, holders binary, columns binary"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -76,29 +76,40 @@ def ngram_sets(docs: DataFrame, size: int = NGRAM_WORDS) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(measure, "doc_id bigint, n_ngrams bigint, signature binary")
 
 
-def _shipment(ids: list[int], sets: list[np.ndarray], n_blocks: int) -> pa.RecordBatch:
+def _starts(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins."""
+    return np.append(0, np.flatnonzero(np.diff(keys)) + 1) if len(keys) else np.array([], int)
+
+
+def _packed(parts: np.ndarray, docs: np.ndarray, values: dict[str, np.ndarray], part_name: str) -> pa.Table:
+    """Matrix entries, sorted by part and document, as one record of packed arrays per part."""
+    records = []
+    edges = np.append(_starts(parts), len(parts))
+    for start, end in zip(edges[:-1], edges[1:], strict=True):
+        doc = docs[start:end]
+        first = _starts(doc)
+        counts = np.diff(np.append(first, len(doc))).astype("<u4")
+        arrays = [doc[first].astype("<i8"), counts, *(v[start:end] for v in values.values())]
+        records.append((int(parts[start]), *(a.tobytes() for a in arrays)))
+    names = [part_name, "docs", "counts", *values]
+    columns = zip(*records, strict=True) if records else [[] for _ in names]
+    types = [pa.int64(), *[pa.binary()] * (len(names) - 1)]
+    return pa.table({n: pa.array(c, t) for n, c, t in zip(names, columns, types, strict=True)})
+
+
+def _unpacked(table: pa.Table, name: str, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(table[name].to_pylist()), kind)
+
+
+def _shipment(ids: list[int], sets: list[np.ndarray], n_blocks: int) -> list[pa.RecordBatch]:
     """The entries of some rows of the matrix, one record per block of columns."""
     grams = np.concatenate(sets)
-    rows = np.repeat(np.arange(len(ids)), [len(s) for s in sets])
+    docs = np.repeat(np.array(ids, np.int64), [len(s) for s in sets])
     blocks = ((grams >> np.uint64(COLUMN_BITS)) * np.uint64(n_blocks)) >> np.uint64(64 - COLUMN_BITS)
     order = np.argsort(blocks, kind="stable")
-    grams, rows, blocks = grams[order], rows[order], blocks[order]
-    known = np.array(ids, np.int64)
-    records = []
-    edges = np.flatnonzero(np.diff(blocks)) + 1
-    for start, end in zip(np.append(0, edges), np.append(edges, len(blocks)), strict=True):
-        row, gram = rows[start:end], grams[start:end]
-        first = np.append(0, np.flatnonzero(np.diff(row)) + 1)
-        counts = np.diff(np.append(first, len(row))).astype("<u4")
-        high = (gram >> np.uint64(32)).astype(np.uint8)
-        records.append(
-            (int(blocks[start]), known[row[first]].tobytes(), counts.tobytes(), gram.astype("<u4").tobytes(), high.tobytes())
-        )
-    columns = list(zip(*records, strict=True))
-    types = [pa.int64(), *[pa.binary()] * 4]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["block", "docs", "counts", "low", "high"]
-    )
+    grams = grams[order]
+    hashes = {"low": grams.astype("<u4"), "high": (grams >> np.uint64(32)).astype(np.uint8)}
+    return _packed(blocks[order], docs[order], hashes, "block").to_batches()
 
 
 def matrix_entries(docs: DataFrame, n_blocks: int, size: int = NGRAM_WORDS) -> DataFrame:
@@ -116,36 +127,44 @@ def matrix_entries(docs: DataFrame, n_blocks: int, size: int = NGRAM_WORDS) -> D
                         sets.append(grams)
                         entries += len(grams)
                 if entries >= SHIPPED_ENTRIES:
-                    yield _shipment(ids, sets, n_blocks)
+                    yield from _shipment(ids, sets, n_blocks)
                     ids, sets, entries = [], [], 0
         if ids:
-            yield _shipment(ids, sets, n_blocks)
+            yield from _shipment(ids, sets, n_blocks)
 
     return docs.select("doc_id", "text").mapInArrow(deal, ENTRY_COLUMNS)
 
 
-def _shared_columns(table: pa.Table) -> pa.Table:
-    """Per document, the columns of one block that other documents hold too, with their numbers of holders."""
+def shared_entries(n_buckets: int):
+    """Of one block, the entries in columns that several documents hold, dealt to buckets of documents."""
+
+    def shared(table: pa.Table) -> pa.Table:
+        docs = np.repeat(_unpacked(table, "docs", "<i8"), _unpacked(table, "counts", "<u4"))
+        grams = _unpacked(table, "low", "<u4").astype(np.int64) | (_unpacked(table, "high", "u1").astype(np.int64) << 32)
+        order = np.argsort(grams, kind="stable")
+        docs, grams = docs[order], grams[order]
+        holders = np.diff(np.append(_starts(grams), len(grams)))
+        holders = np.repeat(holders, holders)
+        shared = holders > 1
+        docs, grams, holders = docs[shared], grams[shared], holders[shared]
+        buckets = _mixed(docs.astype(np.uint64)) % np.uint64(n_buckets)
+        order = np.lexsort((docs, buckets))
+        columns = grams[order] | (table["block"][0].as_py() << COLUMN_BITS)
+        values = {"holders": holders[order].astype("<u4"), "columns": columns.astype("<i8")}
+        return _packed(buckets[order], docs[order], values, "bucket")
+
+    return shared
 
-    def joined(name: str, kind: str) -> np.ndarray:
-        return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
-    docs = np.repeat(joined("docs", "<i8"), joined("counts", "<u4"))
-    grams = joined("low", "<u4").astype(np.int64) | (joined("high", np.uint8).astype(np.int64) << 32)
-    order = np.argsort(grams, kind="stable")
-    docs, grams = docs[order], grams[order]
-    starts = np.append(0, np.flatnonzero(np.diff(grams)) + 1)
-    holders = np.diff(np.append(starts, len(grams)))
-    holders = np.repeat(holders, holders)
-    shared = holders > 1
-    docs, grams, holders = docs[shared], grams[shared], holders[shared]
-    order = np.argsort(docs, kind="stable")
-    docs, grams, holders = docs[order], grams[order], holders[order]
-    starts = np.append(0, np.flatnonzero(np.diff(docs)) + 1) if len(docs) else np.array([], int)
-    column = grams | (table["block"][0].as_py() << COLUMN_BITS)
-    entries = pa.StructArray.from_arrays([pa.array(holders, pa.int32()), pa.array(column, pa.int64())], ["holders", "column"])
-    offsets = pa.array(np.append(starts, len(docs)), pa.int32())
-    return pa.table({"doc_id": pa.array(docs[starts], pa.int64()), "columns": pa.ListArray.from_arrays(offsets, entries)})
+def _gathered_rows(table: pa.Table) -> pa.Table:
+    """The shared columns of each document in one bucket, rarest first."""
+    docs = np.repeat(_unpacked(table, "docs", "<i8"), _unpacked(table, "counts", "<u4"))
+    holders, columns = _unpacked(table, "holders", "<u4"), _unpacked(table, "columns", "<i8")
+    order = np.lexsort((columns, holders, docs))
+    docs, columns = docs[order], columns[order]
+    starts = _starts(docs)
+    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(docs)), pa.int32()), pa.array(columns))
+    return pa.table({"doc_id": docs[starts], "columns": lists})
 
 
 def _least_overlap(size: Column) -> Column:
@@ -256,14 +275,15 @@ def group_similar(docs: DataFrame, size: int = NGRAM_WORDS) -> DataFrame:
         matrix_entries(docs, n_blocks, size)
         .repartition(n_blocks, "block")
         .groupBy("block")
-        .applyInArrow(_shared_columns, SHARED_COLUMNS)
+        .applyInArrow(shared_entries(n_blocks), SHARED_COLUMNS)
+        .repartition(n_blocks, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(_gathered_rows, "doc_id bigint, columns array<bigint>")
     )
     rows = (
-        shared.groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("columns")).alias("columns"))
-        .join(classes.select(F.col("first_id").alias("doc_id"), "n_ngrams"), "doc_id")
+        shared.join(classes.select(F.col("first_id").alias("doc_id"), "n_ngrams"), "doc_id")
         .where(F.size("columns") >= _least_overlap(F.col("n_ngrams")))
-        .select("doc_id", "n_ngrams", F.transform(F.array_sort("columns"), lambda c: c["column"]).alias("columns"))
+        .select("doc_id", "n_ngrams", "columns")
     )
     found = connected_components(similar_links(save(rows, "candidate-rows")))
     grouped = save(

@@ -30,6 +30,8 @@ PREFIX_LENGTHS = (4, 5, 6, 7)
 WORD_OR_END = re.compile(r"\w+|[.!?\n]+")
 SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?\n]+|$)")
 CACHED_WORDS = 500_000
+#: Log-odds of every sentence when no toxic document is known.
+NO_TOXIC_BIAS = -10.0
 SCORE = "score double, offending array<struct<start:int,end:int,score:double>>"
 #: Score from which a sentence or a document is toxic.
 TOXIC = 0.5
@@ -130,6 +132,8 @@ def fit_noisy_or(
     `lengths` has the number of features in each sentence that holds any, and
     `held` their numbers, per document. Adam on the whole (bounded) sample.
     """
+    if not len(labels):
+        return np.zeros(n_features), NO_TOXIC_BIAS
     per_doc = np.array([len(x) for x in lengths])
     doc = np.repeat(np.arange(len(labels)), per_doc)
     size = np.concatenate([np.asarray(x, dtype=int) for x in lengths] or [np.array([], int)])
@@ -170,7 +174,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAININ
     )
     toxic_docs = chosen.agg(F.sum("label"), F.count("*")).first()
     if not toxic_docs[0]:
-        return ToxicityModel({}, -10.0)
+        return ToxicityModel({}, NO_TOXIC_BIAS)
     n_toxic, n_clean = toxic_docs[0], toxic_docs[1] - toxic_docs[0]
     counts = sample.mapInPandas(_feature_counts, "feature string, toxic bigint, clean bigint")
     clarity = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 0.5) / (n_clean + 1))
