@@ -32,6 +32,8 @@ BLOCK_ENTRIES = 2_000_000
 SHIPPED_ENTRIES = 1_000_000
 #: Bits of an n-gram's hash that tell it apart within its block; the higher ones choose the block.
 COLUMN_BITS = 40
+#: Spreads ids that follow a pattern over the buckets of documents.
+BUCKET_PRIME = 1_000_003
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 ENTRY_COLUMNS = "block bigint, docs binary, counts binary, low binary, high binary"
 SHARED_COLUMNS = "bucket bigint, docs binary, counts binary, holders binary, columns binary"
@@ -147,7 +149,7 @@ def shared_entries(n_buckets: int):
         holders = np.repeat(holders, holders)
         shared = holders > 1
         docs, grams, holders = docs[shared], grams[shared], holders[shared]
-        buckets = _mixed(docs.astype(np.uint64)) % np.uint64(n_buckets)
+        buckets = _bucket(docs, n_buckets)
         order = np.lexsort((docs, buckets))
         columns = grams[order] | (table["block"][0].as_py() << COLUMN_BITS)
         values = {"holders": holders[order].astype("<u4"), "columns": columns.astype("<i8")}
@@ -156,15 +158,30 @@ def shared_entries(n_buckets: int):
     return shared
 
 
-def _gathered_rows(table: pa.Table) -> pa.Table:
-    """The shared columns of each document in one bucket, rarest first."""
+def _bucket(ids, n_buckets: int):
+    """Bucket of a document; the same for a column and an array."""
+    return F.pmod(F.pmod(ids, F.lit(BUCKET_PRIME)), F.lit(n_buckets)) if isinstance(ids, Column) else ids % BUCKET_PRIME % n_buckets
+
+
+def _candidate_rows(table: pa.Table, sizes: pa.Table) -> pa.Table:
+    """The shared columns, rarest first, of the documents in one bucket that have enough of them.
+
+    `sizes` (doc_id, n_ngrams) lists the documents that count.
+    """
     docs = np.repeat(_unpacked(table, "docs", "<i8"), _unpacked(table, "counts", "<u4"))
     holders, columns = _unpacked(table, "holders", "<u4"), _unpacked(table, "columns", "<i8")
+    known = np.argsort(sizes["doc_id"].to_numpy())
+    ids, n_ngrams = sizes["doc_id"].to_numpy()[known], sizes["n_ngrams"].to_numpy()[known]
+    at = np.searchsorted(ids, docs)
+    counts = np.isin(docs, ids)
+    docs, holders, columns, at = docs[counts], holders[counts], columns[counts], at[counts]
+    enough = (100 * np.bincount(at, minlength=len(ids)) >= MIN_PERCENT * n_ngrams)[at]
+    docs, holders, columns, at = docs[enough], holders[enough], columns[enough], at[enough]
     order = np.lexsort((columns, holders, docs))
     docs, columns = docs[order], columns[order]
     starts = _starts(docs)
-    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(docs)), pa.int32()), pa.array(columns))
-    return pa.table({"doc_id": docs[starts], "columns": lists})
+    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(docs)), pa.int32()), pa.array(columns, pa.int64()))
+    return pa.table({"doc_id": docs[starts], "n_ngrams": n_ngrams[at[order][starts]], "columns": lists})
 
 
 def _least_overlap(size: Column) -> Column:
@@ -174,14 +191,15 @@ def _least_overlap(size: Column) -> Column:
 
 def _similar(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """The pairs (a, b) whose rows' product reaches the least similarity."""
+    # each side is fetched by itself, so that few pairs never move all rows
+    pairs = save(pairs, "pairs")
     left = rows.select(F.col("doc_id").alias("a"), F.col("n_ngrams").alias("n_a"), F.col("columns").alias("row_a"))
     right = rows.select(F.col("doc_id").alias("b"), F.col("n_ngrams").alias("n_b"), F.col("columns").alias("row_b"))
-    overlap = F.size(F.array_intersect("row_a", "row_b"))
     union = F.col("n_a") + F.col("n_b") - F.col("overlap")
     return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .withColumn("overlap", overlap)
+        left.join(pairs, "a")
+        .join(right.join(pairs, "b"), ["a", "b"])
+        .withColumn("overlap", F.size(F.array_intersect("row_a", "row_b")))
         .where(100 * F.col("overlap") >= MIN_PERCENT * union)
         .select("a", "b")
     )
@@ -272,18 +290,16 @@ def group_similar(docs: DataFrame, size: int = NGRAM_WORDS) -> DataFrame:
     entries = sets.agg(F.sum("n_ngrams")).first()[0] or 0
     n_blocks = max(1, -(-entries // BLOCK_ENTRIES))
     shared = (
-        matrix_entries(docs, n_blocks, size)
+        matrix_entries(docs.where("doc_id is not null"), n_blocks, size)
         .repartition(n_blocks, "block")
         .groupBy("block")
         .applyInArrow(shared_entries(n_blocks), SHARED_COLUMNS)
-        .repartition(n_blocks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_gathered_rows, "doc_id bigint, columns array<bigint>")
     )
+    sizes = classes.select(F.col("first_id").alias("doc_id"), "n_ngrams", _bucket(F.col("first_id"), n_blocks).alias("bucket"))
     rows = (
-        shared.join(classes.select(F.col("first_id").alias("doc_id"), "n_ngrams"), "doc_id")
-        .where(F.size("columns") >= _least_overlap(F.col("n_ngrams")))
-        .select("doc_id", "n_ngrams", "columns")
+        shared.groupBy("bucket")
+        .cogroup(sizes.where("doc_id is not null").groupBy("bucket"))
+        .applyInArrow(_candidate_rows, "doc_id bigint, n_ngrams bigint, columns array<bigint>")
     )
     found = connected_components(similar_links(save(rows, "candidate-rows")))
     grouped = save(
