@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankflow.functions import month_ends, round_half_away_div, stay_order_key
-from bankflow.operators.sequence import drop_pieces, walk_stays
+from bankflow.operators.sequence import walk_stays
 
 # Percentile levels of the reallocation study: median, 80th and 95th.
 REALLOCATION_LEVELS = (0.5, 0.8, 0.95)
@@ -96,7 +96,7 @@ def allocation_history(nodes: DataFrame) -> DataFrame:
     Within a customer the rows come in position order, which also lets the
     final sort split one customer's long history across partitions.
     """
-    walked = drop_pieces(walk_stays(nodes, position="row_num"))
+    walked = walk_stays(nodes, position="row_num")
     return walked.select(
         *nodes.columns,
         F.datediff("end_date", "start_date").alias("diff_date"),
@@ -180,8 +180,6 @@ def node_run_moves(nodes: DataFrame) -> DataFrame:
             & F.col("_prev.region_id").eqNullSafe(F.col("region_id"))
         )
     ).drop("_prev")
-    # The run starts keep the pieces of the first walk, so this walk adds no
-    # range exchange of its own.
     return (
         walk_stays(starts, ["start_date"], next="_next_run")
         .where(F.col("_next_run").isNotNull())

@@ -47,16 +47,10 @@ def approx_customers_per_region(nodes: DataFrame, regions: DataFrame, rsd: float
     )
 
 
-def approx_monthly_active_customers(txns: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Monthly active customers with a sketch count of qualifying customers."""
-    qualifying = activity.monthly_activity(txns).where(
-        (F.col("count_deposit") >= 2) & (F.col("count_purchase") + F.col("count_withdraw") >= 1)
-    )
-    return (
-        qualifying.groupBy("month_num", "month_txn")
-        .agg(F.approx_count_distinct("customer_id", rsd).alias("customer_count"))
-        .orderBy(F.asc_nulls_last("month_num"))
-    )
+def approx_monthly_active_customers(txns: DataFrame) -> DataFrame:
+    """Monthly active customers. Monthly activity has one row per customer and
+    month already, so counting its rows is exact and cheaper than a sketch."""
+    return activity.monthly_active_customers(activity.monthly_activity(txns))
 
 
 def approx_balance_quantiles(

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankflow.functions import STUDY_TYPES, is_type, month_end, month_ends
@@ -32,10 +32,6 @@ from bankflow.functions import STUDY_TYPES, is_type, month_end, month_ends
 STUDY_FIRST_MONTH_END = dt.date(2020, 1, 31)
 STUDY_MONTHS = 4
 
-# Above this many months the per-month pivot is replaced by a per-month
-# aggregation collected per customer (bounded by the number of months).
-PIVOT_MAX_MONTHS = 24
-
 # The 5% band of the balance cohorts, as exact decimals.
 INCREASE_FACTOR = "1.05"
 DECREASE_FACTOR = "0.95"
@@ -87,8 +83,6 @@ def balance_arrays(
     per-customer totals that share this one shuffle).
     """
     ends = month_ends(first_month_end, months)
-    if len(ends) > PIVOT_MAX_MONTHS:
-        return _balance_arrays_collected(txns, ends, extra_aggs)
     me = month_end("txn_date")
     aggs = []
     for i, day in enumerate(ends):
@@ -105,38 +99,6 @@ def balance_arrays(
     )
 
 
-def _balance_arrays_collected(txns: DataFrame, ends: list[dt.date], extra_aggs) -> DataFrame:
-    """Long-range variant: aggregate per (customer, month) in range, then collect.
-
-    Each customer collects at most one entry per month of the range, so the
-    collected map is bounded by the range length, not by activity.
-    """
-    me = month_end("txn_date")
-    first, last = ends[0], ends[-1]
-    in_range = (me >= F.lit(first)) & (me <= F.lit(last))
-    per_month = txns.groupBy(
-        "customer_id", F.when(in_range, me).alias("month_end")
-    ).agg(*[F.sum(_type_amount(t)).alias(t) for t in STUDY_TYPES])
-    net = F.col("deposit") - F.col("purchase") - F.col("withdrawal")
-    collected = per_month.groupBy("customer_id").agg(
-        F.map_from_entries(
-            F.filter(
-                F.collect_list(F.struct(F.col("month_end"), net.alias("net"))),
-                lambda e: e["month_end"].isNotNull(),
-            )
-        ).alias("_flows")
-    )
-    ends_arr = F.array(*[F.lit(d) for d in ends])
-    nets = F.transform(ends_arr, lambda d: F.try_element_at(F.col("_flows"), d))
-    arrays = collected.select("customer_id", nets.alias("nets")).select(
-        "customer_id", "nets", _running_sum(F.col("nets")).alias("balances")
-    )
-    if extra_aggs:
-        extra = txns.groupBy("customer_id").agg(*[c.alias(n) for n, c in extra_aggs.items()])
-        arrays = arrays.join(extra, "customer_id", "inner")
-    return arrays
-
-
 def _explode_months(arrays: DataFrame, ends: list[dt.date], *keep: str) -> DataFrame:
     ends_arr = F.array(*[F.lit(d) for d in ends])
     return arrays.select(
@@ -196,27 +158,35 @@ def monthly_closing_balance(
     )
 
 
-def ledger_month_range(txns: DataFrame) -> tuple[dt.date, int] | None:
-    """First month end and number of months spanned by the ledger's dates.
+def closing_balance_full_range(txns: DataFrame) -> DataFrame:
+    """Closing balances over every month from the ledger's first to last date.
 
-    A one-row aggregate brought to the driver (two dates). None when the
-    ledger has no dated row.
+    One running sum per customer over its active months; each of these rows
+    then fills the idle months up to the next one, and the first also those
+    before it. The work grows with the rows returned, however long the range.
     """
-    row = txns.agg(F.min("txn_date").alias("lo"), F.max("txn_date").alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return None
-    lo, hi = row["lo"], row["hi"]
-    months = (hi.year - lo.year) * 12 + (hi.month - lo.month) + 1
-    return month_ends(lo, 1)[0], months
-
-
-def closing_balance_full_range(txns: DataFrame) -> DataFrame:
-    """Closing balances over every month from the ledger's first to last date."""
-    span = ledger_month_range(txns)
-    if span is None:
-        return monthly_closing_balance(txns).limit(0)
-    first, months = span
-    return monthly_closing_balance(txns, first, months)
+    span = txns.agg(F.min("txn_date").alias("lo"), F.max("txn_date").alias("hi")).first()
+    by_month = Window.partitionBy("customer_id").orderBy(F.asc_nulls_last("month_end"))
+    active = monthly_flows(txns).select(
+        "customer_id", "month_end", (F.col("deposit") - F.col("purchase") - F.col("withdrawal")).alias("net")
+    )
+    summed = active.select(
+        "*",
+        F.sum(F.when(F.col("month_end").isNotNull(), F.col("net"))).over(by_month).alias("balance"),
+        F.lead("month_end").over(by_month).alias("next_end"),
+        (F.row_number().over(by_month) == 1).alias("is_first"),
+    ).where(F.col("month_end").isNotNull() | F.col("is_first"))
+    first, last = (F.trunc(F.lit(day).cast("date"), "month") for day in (span["lo"], span["hi"]))
+    begin = F.when(F.col("is_first"), first).otherwise(F.trunc("month_end", "month"))
+    end = F.coalesce(F.add_months(F.trunc("next_end", "month"), -1), last)
+    filled = summed.withColumn("filled_end", F.explode(F.sequence(begin, end, F.expr("interval 1 month"))))
+    filled_end = F.last_day("filled_end")
+    return filled.select(
+        "customer_id",
+        filled_end.alias("month_end"),
+        F.when(filled_end == F.col("month_end"), F.coalesce("net", F.lit(0))).otherwise(0).cast("long").alias("monthly_txn"),
+        F.when(filled_end >= F.col("month_end"), F.col("balance")).alias("closing_balance"),
+    )
 
 
 def _scaled(base: Column, factor: str) -> Column:

@@ -18,10 +18,6 @@ from bankflow.operators.sequence import walk_stays
 
 STEADY_STATE_SCHEMA = "region_id int, node_id int, share double"
 
-# Numerical tolerance for rank decisions and for clipping rounding noise.
-RANK_TOLERANCE = 1e-9
-
-
 def node_transitions(nodes: DataFrame) -> DataFrame:
     """Counts of moves from one node to another within the same region."""
     steps = walk_stays(nodes, ["node_id", "region_id"], next="_to").select(
@@ -39,6 +35,34 @@ def node_transitions(nodes: DataFrame) -> DataFrame:
     )
 
 
+def closed_class(steps: np.ndarray) -> np.ndarray | None:
+    """Nodes of the only closed class of a chain; None when it has several.
+
+    Decided from which nodes can reach which, so links of any rarity count.
+    """
+    reach = (steps > 0) | np.eye(len(steps), dtype=bool)
+    for via in range(len(steps)):
+        reach |= np.outer(reach[:, via], reach[via])
+    stays = [i for i in range(len(steps)) if reach[reach[i], i].all()]
+    return np.array(stays) if reach[np.ix_(stays, stays)].all() else None
+
+
+def equilibrium(steps: np.ndarray) -> np.ndarray:
+    """Stationary distribution of a chain whose nodes all reach each other.
+
+    Removes one node at a time and hands its transitions to the others. No
+    step subtracts, so very rare transitions keep their full precision.
+    """
+    steps = steps.copy()
+    for last in range(len(steps) - 1, 0, -1):
+        steps[:last, last] /= steps[last, :last].sum()
+        steps[:last, :last] += np.outer(steps[:last, last], steps[last, :last])
+    shares = np.ones(len(steps))
+    for node in range(1, len(steps)):
+        shares[node] = shares[:node] @ steps[:node, node]
+    return shares / shares.sum()
+
+
 def stationary_shares(counts: pd.DataFrame) -> pd.DataFrame:
     """Stationary distribution of one region's transition counts.
 
@@ -47,36 +71,21 @@ def stationary_shares(counts: pd.DataFrame) -> pd.DataFrame:
     Returns no rows when the distribution is not unique (the chain has more
     than one closed class).
     """
-    region = int(counts["region_id"].iloc[0])
     nodes = sorted(set(counts["from_node"]).union(counts["to_node"]))
     index = {n: i for i, n in enumerate(nodes)}
-    k = len(nodes)
-    matrix = np.zeros((k, k))
+    steps = np.zeros((len(nodes), len(nodes)))
     for a, b, n in zip(counts["from_node"], counts["to_node"], counts["transitions"]):
-        matrix[index[a], index[b]] += float(n)
-    out_totals = matrix.sum(axis=1)
-    for i in range(k):
-        if out_totals[i] == 0:
-            matrix[i, :] = 1.0 / k
-        else:
-            matrix[i, :] /= out_totals[i]
-    system = np.vstack([matrix.T - np.eye(k), np.ones((1, k))])
-    rhs = np.zeros(k + 1)
-    rhs[-1] = 1.0
-    if np.linalg.matrix_rank(system, tol=RANK_TOLERANCE) < k:
-        return pd.DataFrame({"region_id": [], "node_id": [], "share": []}).astype(
-            {"region_id": "int32", "node_id": "int32", "share": "float64"}
-        )
-    shares, *_ = np.linalg.lstsq(system, rhs, rcond=None)
-    shares = np.where(np.abs(shares) < RANK_TOLERANCE, 0.0, shares)
-    shares = shares / shares.sum()
-    return pd.DataFrame(
-        {
-            "region_id": np.full(k, region, dtype="int32"),
-            "node_id": np.array(nodes, dtype="int32"),
-            "share": shares.astype("float64"),
-        }
-    )
+        steps[index[a], index[b]] += float(n)
+    steps[steps.sum(axis=1) == 0] = 1.0
+    steps /= steps.sum(axis=1, keepdims=True)
+    closed = closed_class(steps)
+    shares = np.zeros(len(nodes))
+    if closed is None:
+        nodes, shares = [], shares[:0]
+    else:
+        shares[closed] = equilibrium(steps[np.ix_(closed, closed)])
+    region = np.full(len(nodes), counts["region_id"].iloc[0], dtype="int32")
+    return pd.DataFrame({"region_id": region, "node_id": np.array(nodes, dtype="int32"), "share": shares})
 
 
 def node_move_steady_state(nodes: DataFrame) -> DataFrame:

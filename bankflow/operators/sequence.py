@@ -1,33 +1,19 @@
 """Ordered walks over each key's rows that stay spread when one key is huge.
 
 A window partitioned by customer sorts a customer's whole history in one
-task, so a single account holding a third of the table would become one
-third of the job in one task. `walk` avoids that:
+task. `walk` instead cuts each key's rows into pieces by a value of the rows
+themselves, such as the month a stay starts in:
 
-1. The rows are range-partitioned on (key, order columns, tie-breakers).
-   The range bounds are sampled by Spark, so a long history is cut into
-   contiguous pieces that land in different partitions; the partition index
-   becomes the row's piece number, increasing along each key's order.
-2. Each (key, piece) is walked with an ordinary window: local position,
+1. Each (key, piece) is walked with an ordinary window: local position,
    previous row and next row.
-3. A key continues across a piece boundary only where it is the last key of
-   one piece and the first key of the next, so at most two (key, piece)
-   entries per boundary need patching: positions are shifted by the rows of
-   the key's earlier pieces, and the first / last row of a piece takes its
-   previous / next row from the neighbouring piece. That patch table has at
-   most 2 x (pieces - 1) rows whatever the data size, which is why it is
-   broadcast.
-
-Tie-breakers make the order total: a hash of the whole row, then the row's
-position in the input. Rows equal in every column are interchangeable, so
-only their relative order depends on input position; rows that differ are
-ordered by content. Inputs should be file scans (deterministic row order),
-which is how the jobs use it.
-
-The walk and the piece-bounds aggregation both read the range exchange.
-Its bounds come from a seeded sample of the same rows and its partition
-count is fixed, so both branches see the same pieces even where Spark plans
-the exchange twice.
+2. One summary row per (key, piece), combined map-side, holds the number of
+   rows and the first and last row. A second window over a key's summaries
+   gives each piece the rows before it and the rows on either side.
+
+A row's piece depends on nothing but the row, so all branches of the plan
+agree on it however Spark runs them. Rows equal in the order columns are put
+in order by a hash of the whole row; rows equal in every column are
+interchangeable.
 """
 
 from __future__ import annotations
@@ -41,65 +27,14 @@ from bankflow.functions import STAY_ORDER_COLUMNS
 
 PIECE = "_piece"
 TIE_HASH = "_tie_hash"
-TIE_POS = "_tie_pos"
-
-_RN = "_local_pos"
-_PREV = "_local_prev"
-_NEXT = "_local_next"
-
-
-def _sort_columns(key: str, order: Sequence[str]) -> list[Column]:
-    return [F.asc_nulls_last(key), *[F.asc_nulls_last(c) for c in order], F.asc(TIE_HASH), F.asc(TIE_POS)]
-
-
-def cut_into_pieces(df: DataFrame, key: str, order: Sequence[str], pieces: int | None = None) -> DataFrame:
-    """Range-partition rows on (key, order) and number the pieces.
-
-    Adds the tie-breaker columns and PIECE (the range partition index, which
-    increases along the global order). The number of pieces defaults to
-    `spark.sql.shuffle.partitions`. It is passed to the exchange explicitly
-    so adaptive execution keeps it: every branch that reads the pieces then
-    sees the same partition index for a row.
-    """
-    if pieces is None:
-        pieces = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tied = df.select(
-        "*",
-        F.xxhash64(*[F.col(c) for c in df.columns]).alias(TIE_HASH),
-        F.monotonically_increasing_id().alias(TIE_POS),
-    )
-    return tied.repartitionByRange(pieces, *_sort_columns(key, order)).withColumn(PIECE, F.spark_partition_id())
 
 
 def _order_struct(order: Sequence[str]) -> Column:
-    # Compares like the walk's order: columns ascending, NULLs last, then ties.
+    """Compares like the walk's order: columns ascending, NULLs last, then ties."""
     parts = []
     for c in order:
         parts += [F.col(c).isNull().alias(f"{c}_is_null"), F.col(c).alias(c)]
-    return F.struct(*parts, F.col(TIE_HASH), F.col(TIE_POS))
-
-
-def _key_struct(key: str) -> Column:
-    # Orders like the key with NULLs last and lets min/max see a NULL key.
-    return F.struct(F.col(key).isNull().alias("is_null"), F.col(key).alias("value"))
-
-
-def _boundary_pairs(pieces: DataFrame, key: str) -> DataFrame:
-    """(key, piece) entries of keys that appear in more than one piece.
-
-    Built from each piece's first and last key only: at most 2 rows per piece.
-    """
-    ends = (
-        pieces.groupBy(PIECE)
-        .agg(F.min(_key_struct(key)).alias("lo"), F.max(_key_struct(key)).alias("hi"))
-        .select(PIECE, F.explode(F.array_distinct(F.array("lo", "hi"))).alias("k"))
-    )
-    spread = Window.partitionBy("k")
-    return (
-        ends.select(PIECE, "k", F.count(F.lit(1)).over(spread).alias("pieces_of_key"))
-        .where(F.col("pieces_of_key") > 1)
-        .select(F.col("k.value").alias("_bk"), F.col(PIECE).alias("_bp"))
-    )
+    return F.struct(*parts, F.col(TIE_HASH))
 
 
 def walk(
@@ -108,78 +43,49 @@ def walk(
     order: Sequence[str],
     carry: Sequence[str] = (),
     *,
+    piece: Column,
     position: str | None = None,
     prev: str | None = None,
     next: str | None = None,
-    pieces: int | None = None,
 ) -> DataFrame:
     """Per row, its 1-based position within its key and/or the previous and
     next row of the same key (structs of `carry`, NULL at the ends).
 
-    Order is `order` ascending with NULLs last, then the tie-breakers. The
-    result keeps the input columns plus PIECE and the tie-breakers, and stays
-    hash-partitioned on (key, PIECE): walking a filtered result again reuses
-    the pieces without another shuffle.
+    Order is `order` ascending with NULLs last. `piece` must not decrease
+    along that order and must not be NULL.
     """
-    if PIECE not in df.columns:
-        df = cut_into_pieces(df, key, order, pieces)
-    base_cols = list(df.columns)
-    w = Window.partitionBy(key, PIECE).orderBy(*[F.asc_nulls_last(c) for c in order], TIE_HASH, TIE_POS)
+    tied = df.select("*", F.xxhash64(*df.columns).alias(TIE_HASH), piece.alias(PIECE))
     row = F.struct(*[F.col(c) for c in carry]) if carry else F.struct(F.lit(True).alias("present"))
-    walked = df.select(
-        "*",
-        F.row_number().over(w).alias(_RN),
-        F.lag(row).over(w).alias(_PREV),
-        F.lead(row).over(w).alias(_NEXT),
-    )
-
-    # Per boundary entry: rows in the piece, its first and last row. A plain
-    # aggregate over the range pieces: it combines map-side to one row per
-    # (key, piece) and never re-runs the window.
+    within = Window.partitionBy(key, PIECE).orderBy(*[F.asc_nulls_last(c) for c in order], TIE_HASH)
+    along = Window.partitionBy("_key").orderBy("_number")
     rank = _order_struct(order)
-    pairs = _boundary_pairs(df, key)
-    edges = (
-        df.join(
-            F.broadcast(pairs),
-            F.col(key).eqNullSafe(F.col("_bk")) & (F.col(PIECE) == F.col("_bp")),
-            "left_semi",
-        )
-        .groupBy(key, PIECE)
+    pieces = (
+        tied.groupBy(F.col(key).alias("_key"), F.col(PIECE).alias("_number"))
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.min_by(row, rank).alias("first_row"),
-            F.max_by(row, rank).alias("last_row"),
+            F.count(F.lit(1)).alias("_rows"),
+            F.min_by(row, rank).alias("_first"),
+            F.max_by(row, rank).alias("_last"),
+        )
+        .select(
+            "_key",
+            "_number",
+            F.coalesce(F.sum("_rows").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+            F.lag("_last").over(along).alias("_prev_edge"),
+            F.lead("_first").over(along).alias("_next_edge"),
         )
     )
-    along = Window.partitionBy(key).orderBy(PIECE)
-    patch = edges.select(
-        F.col(key).alias("_pk"),
-        F.col(PIECE).alias("_pp"),
-        F.coalesce(
-            F.sum("rows").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-        F.lag("last_row").over(along).alias("_prev_edge"),
-        F.lead("first_row").over(along).alias("_next_edge"),
-    )
-    patched = walked.join(
-        # At most two rows per piece boundary (see the module docstring).
-        F.broadcast(patch),
-        F.col(key).eqNullSafe(F.col("_pk")) & (F.col(PIECE) == F.col("_pp")),
-        "left",
-    )
-    out = [F.col(c) for c in base_cols]
-    if position:
-        out.append((F.col(_RN) + F.coalesce(F.col("_offset"), F.lit(0))).cast("long").alias(position))
-    if prev:
-        out.append(F.coalesce(F.col(_PREV), F.col("_prev_edge")).alias(prev))
-    if next:
-        out.append(F.coalesce(F.col(_NEXT), F.col("_next_edge")).alias(next))
-    return patched.select(*out)
-
-
-def drop_pieces(df: DataFrame) -> DataFrame:
-    """The walk's bookkeeping columns removed."""
-    return df.drop(PIECE, TIE_HASH, TIE_POS)
+    walked = tied.select(
+        "*",
+        F.row_number().over(within).alias("_at"),
+        F.lag(row).over(within).alias("_prev"),
+        F.lead(row).over(within).alias("_next"),
+    ).join(pieces, F.col(key).eqNullSafe(F.col("_key")) & (F.col(PIECE) == F.col("_number")))
+    added = {
+        position: (F.col("_before") + F.col("_at")).cast("long"),
+        prev: F.coalesce("_prev", "_prev_edge"),
+        next: F.coalesce("_next", "_next_edge"),
+    }
+    return walked.select(*df.columns, *[column.alias(name) for name, column in added.items() if name])
 
 
 def walk_stays(
@@ -191,8 +97,16 @@ def walk_stays(
     next: str | None = None,
 ) -> DataFrame:
     """`walk` over each customer's stays in stay order (start_date, end_date,
-    node_id, region_id, NULLs last); identical stays are interchangeable."""
-    return walk(nodes, "customer_id", STAY_ORDER_COLUMNS, carry, position=position, prev=prev, next=next)
-
-
-__all__ = ["PIECE", "cut_into_pieces", "drop_pieces", "walk", "walk_stays"]
+    node_id, region_id, NULLs last), in pieces of one month of start dates."""
+    month = F.year("start_date") * 12 + F.month("start_date")
+    last = F.lit(10_000 * 12)
+    return walk(
+        nodes,
+        "customer_id",
+        STAY_ORDER_COLUMNS,
+        carry,
+        piece=F.coalesce(month, last),
+        position=position,
+        prev=prev,
+        next=next,
+    )

@@ -25,12 +25,24 @@ from bankflow.streaming import feed_stream
 SNAPSHOT_VIEW = "temp_closing_balance"
 
 
-def work_dir(spark: SparkSession, data_dir: str, kind: str) -> str:
-    """Folder under the shared folder for outputs of `kind` derived from `data_dir`."""
-    scope = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+def work_dir(spark: SparkSession, data_dir: str, kind: str, *inputs: str) -> str:
+    """Folder under the shared folder for outputs of `kind` derived from `data_dir`.
+
+    With `inputs`, tables of the data folder, changed files lead to another
+    folder, so that nothing made from the old rows is taken for a result.
+    """
+    states = [publish.files_state(spark, tables.table_path(data_dir, name)) for name in inputs]
+    scope = hashlib.sha1("\n".join([data_dir.rstrip("/"), *states]).encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/bankflow/{kind}/{scope}"
 
 
+def stream_dir(spark: SparkSession, data_dir: str, feed_name: str) -> str:
+    """State of the capture of one feed. A folder of arriving files keeps one
+    state; a feed in a single file starts anew when that file is replaced."""
+    path = tables.table_path(data_dir, feed_name)
+    return work_dir(spark, data_dir, f"streams/{feed_name}", *([feed_name] if publish.is_file(spark, path) else []))
+
+
 def _nodes(spark, d):
     return tables.customer_nodes(spark, d)
 
@@ -79,7 +91,7 @@ def transaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_all_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_all_plan.run_all_analyses(spark, data_dir, work_dir(spark, data_dir, "results"))
+    return run_all_plan.run_all_analyses(spark, data_dir, work_dir(spark, data_dir, "results", "regions", "customer_nodes", "customer_transactions"))
 
 
 # Allocation study
@@ -238,7 +250,8 @@ def closing_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return balances.balance_cohort_counts(balances.closing_balance_history(_txns(spark, data_dir)))
+    """Cohort counts computed from the saved closing-balance snapshot table."""
+    return balances.balance_cohort_counts(save_closing_balance_history(spark, data_dir))
 
 
 def balance_cohort_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,7 +261,7 @@ def balance_cohort_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_cohort_decimal_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = balances.balance_cohort_counts(balances.closing_balance_history(_txns(spark, data_dir)))
+    counts = balance_cohort_counts(spark, data_dir)
     return balances.balance_cohort_decimal_percentages(counts)
 
 
@@ -298,7 +311,7 @@ def late_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _captured_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    wd = work_dir(spark, data_dir, "streams/txn_feed")
+    wd = stream_dir(spark, data_dir, "txn_feed")
     log_dir = feed_stream.capture(spark, tables.table_path(data_dir, "txn_feed"), schemas.TXN_FEED, wd)
     return feed_stream.captured(spark, log_dir, schemas.TXN_FEED)
 
@@ -349,7 +362,7 @@ def stream_monthly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _captured_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    wd = work_dir(spark, data_dir, "streams/node_changes")
+    wd = stream_dir(spark, data_dir, "node_changes")
     log_dir = feed_stream.capture(spark, tables.table_path(data_dir, "node_changes"), schemas.NODE_CHANGES, wd)
     return feed_stream.captured(spark, log_dir, schemas.NODE_CHANGES)
 

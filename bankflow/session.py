@@ -1,4 +1,4 @@
-"""Session helpers: the shared working folder and a session builder for the CLI."""
+"""The session's shared working folder."""
 
 from __future__ import annotations
 
@@ -22,30 +22,14 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     sc = spark.sparkContext
-    from_context = sc.getCheckpointDir()
-    if from_context:
-        return from_context.rstrip("/")
-    if sc.master.startswith("local"):
+    if not sc.getCheckpointDir() and sc.master.startswith("local"):
         # A single-machine session (development, tests): every task runs on
         # this host, so a fresh scratch folder is shared by construction.
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="bankflow-"))
-        return sc.getCheckpointDir().rstrip("/")
+    if sc.getCheckpointDir():
+        # Spark adds a new sub-folder per session to the folder it was given.
+        return sc.getCheckpointDir().rstrip("/").rpartition("/")[0]
     raise MissingSharedFolder(
         "set spark.checkpoint.dir to a folder on shared storage "
         "(or call sparkContext.setCheckpointDir)"
     )
-
-
-def build_session(app_name: str = "bankflow", master: str | None = None) -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-    )
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()

@@ -30,6 +30,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
+
+
+def files_state(spark: SparkSession, path: str) -> str:
+    """Names, sizes and modification times of a table's files; changes when its data does."""
+    fs, jpath = _hadoop_fs(spark, path)
+    files = fs.listStatus(jpath) if fs.exists(jpath) else []
+    return ";".join(sorted(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in files))
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """True when a Parquet write into `folder` finished (its marker exists)."""
     return path_exists(spark, f"{folder.rstrip('/')}/{SUCCESS_MARKER}")

@@ -32,8 +32,7 @@ def stream_source(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    fs, jpath = publish._hadoop_fs(spark, path)
-    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+    if publish.is_file(spark, path):
         parent, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(path)

@@ -107,40 +107,17 @@ def test_scans_read_only_needed_columns(spark, folder):
     assert re.findall(r"ReadSchema: (struct<[^>]*>)", plan) == ["struct<txn_date:date>"]
 
 
-def _full_exchanges(plan: str) -> list[str]:
-    """Walk exchanges that move whole rows: those fed by a partial aggregate
-    (the piece bounds, one row per key and piece) and reused ones are left out."""
-    lines = plan.splitlines()
-    pattern = re.compile(r"[+-] Exchange (rangepartitioning\(customer_id#\d+L ASC NULLS LAST, start_date|hashpartitioning\(customer_id#\d+L, _piece)")
-    found = []
-    for i, line in enumerate(lines):
-        m = pattern.search(line)
-        if m and not (i + 1 < len(lines) and "Aggregate(" in lines[i + 1]):
-            found.append(m.group(1).split("(")[0])
-    return found
-
-
-def test_stay_walks_split_customers_into_range_pieces(spark, folder):
+def test_stay_walks_split_customers_into_pieces(spark, folder):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         for name in ("node_moves", "node_run_moves", "allocation_history", "customer_profile"):
             plan = plan_of(getattr(jobs, name)(spark, folder))
-            assert re.search(r"rangepartitioning\(customer_id#\d+L ASC NULLS LAST, start_date", plan), name
             assert re.search(r"hashpartitioning\(customer_id#\d+L, _piece", plan), name
             assert "SinglePartition" not in plan, name
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
-def test_node_run_moves_walks_twice_over_one_range_cut(spark, folder):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        plan = plan_of(jobs.node_run_moves(spark, folder))
-        assert sorted(_full_exchanges(plan)) == ["hashpartitioning", "rangepartitioning"]
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-
-
 def test_reconciliation_joins_the_aggregates_without_another_shuffle(spark, folder):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:

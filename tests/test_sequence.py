@@ -13,11 +13,18 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from bankflow.functions import STAY_ORDER_COLUMNS
 from bankflow.operators import sequence
+from bankflow.sources import tables
+from tests.conftest import data_dir
 
 SCHEMA = "k long, t long, v string"
 
 
+# Ten values of t a piece; rows without t come last.
+PIECE = "coalesce(t div 10, 1000)"
+
+
 def _rows(seed: int) -> list[tuple]:
     rnd = random.Random(seed)
     rows = []
@@ -55,9 +62,7 @@ def _brute(rows):
 def test_walk_matches_a_whole_key_window(spark, seed):
     rows = _rows(seed)
     df = spark.createDataFrame(rows, SCHEMA).repartition(5)
-    got = sequence.walk(df, "k", ["t", "v"], carry=["t", "v"], position="pos", prev="prev", next="next")
-    pieces_of_hot = got.where(F.col("k") == 7).select(sequence.PIECE).distinct().count()
-    assert pieces_of_hot > 2
+    got = sequence.walk(df, "k", ["t", "v"], carry=["t", "v"], piece=F.expr(PIECE), position="pos", prev="prev", next="next")
     actual = sorted(
         (
             (r["k"], r["t"], r["v"], r["pos"], tuple(r["prev"]) if r["prev"] else None, tuple(r["next"]) if r["next"] else None)
@@ -68,15 +73,22 @@ def test_walk_matches_a_whole_key_window(spark, seed):
     assert actual == _brute(rows)
 
 
-def test_walk_again_reuses_pieces(spark):
-    rows = _rows(3)
-    df = spark.createDataFrame(rows, SCHEMA)
-    first = sequence.walk(df, "k", ["t", "v"], position="pos")
-    kept = first.where(F.col("pos") % 2 == 1).drop("pos")
-    again = sequence.walk(kept, "k", ["t", "v"], position="pos")
-    w = Window.partitionBy("k").orderBy(F.asc_nulls_last("t"), F.asc_nulls_last("v"))
-    expected = sorted(
-        (tuple(r) for r in sequence.drop_pieces(kept).select("k", "t", "v", F.row_number().over(w).alias("pos")).collect()),
-        key=str,
+@pytest.mark.parametrize("reuse", ["true", "false"])
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_stay_walks_equal_a_plain_window_under_any_setting(spark, reuse, adaptive):
+    nodes = tables.customer_nodes(spark, data_dir("sf0.01"))
+    whole = Window.partitionBy("customer_id").orderBy(*[F.asc_nulls_last(c) for c in STAY_ORDER_COLUMNS])
+    plain = nodes.select(
+        "customer_id", F.row_number().over(whole).alias("at"), F.lead("start_date").over(whole).alias("next_start")
     )
-    assert sorted((tuple(r) for r in again.select("k", "t", "v", "pos").collect()), key=str) == expected
+    settings = {"spark.sql.exchange.reuse": reuse, "spark.sql.adaptive.enabled": adaptive}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        walked = sequence.walk_stays(nodes, ["start_date"], position="at", next="next")
+        got = walked.select("customer_id", "at", "next.start_date")
+        assert got.exceptAll(plain).isEmpty() and plain.exceptAll(got).isEmpty()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
