@@ -34,6 +34,10 @@ from bankflow.operators.customers import last_stay_region
 # balance_lag2 is left out of the features: it equals balance_lag1 - net_lag1.
 FEATURES = ["net_lag1", "net_lag2", "balance_lag1", "active_lag1", "active_lag2"]
 
+# The classifier sees amounts on a signed log scale, so that a few very large
+# ones don't drown the rest, and whether the balance is negative already.
+DROP_FEATURES = ["log_net_lag1", "log_net_lag2", "log_balance_lag1", "negative_lag1", "active_lag1", "active_lag2"]
+
 # A tiny ridge term keeps the normal equations solvable when a feature is
 # constant over the training windows (for example, every customer active).
 RIDGE = 1e-6
@@ -57,6 +61,10 @@ def _at(arr: str, index: int) -> Column:
     return F.get(F.col(arr), index)
 
 
+def _signed_log(amount: Column) -> Column:
+    return F.signum(amount) * F.log1p(F.abs(amount))
+
+
 def window_features(series: DataFrame, target: int) -> DataFrame:
     """Features of the two months before month index `target` (0-based).
 
@@ -72,6 +80,10 @@ def window_features(series: DataFrame, target: int) -> DataFrame:
         _at("bals", target - 2).alias("balance_lag2"),
         _at("active", target - 1).alias("active_lag1"),
         _at("active", target - 2).alias("active_lag2"),
+        _signed_log(_at("flows", target - 1)).alias("log_net_lag1"),
+        _signed_log(_at("flows", target - 2)).alias("log_net_lag2"),
+        _signed_log(_at("bals", target - 1)).alias("log_balance_lag1"),
+        (_at("bals", target - 1) < 0).cast("double").alias("negative_lag1"),
         _at("flows", target).alias("next_net_flow"),
         (_at("raw_balances", target) < 0).cast("double").alias("next_negative"),
     )
@@ -90,8 +102,8 @@ def _fit_on_cached(series: DataFrame, fit):
         cached.unpersist()
 
 
-def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=FEATURES, outputCol="features")
+def _assembler(columns: list[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=columns, outputCol="features")
 
 
 def _training_windows(series: DataFrame, months: int, last_target: int) -> DataFrame:
@@ -105,8 +117,8 @@ def _training_windows(series: DataFrame, months: int, last_target: int) -> DataF
 def fit_balance_drop_model(series: DataFrame, months: int, last_target: int):
     """Logistic regression over every window with a target up to `last_target`."""
     train = _training_windows(series, months, last_target).where(F.col("next_negative").isNotNull())
-    lr = LogisticRegression(featuresCol="features", labelCol="next_negative", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[_assembler(), lr]).fit(train)
+    lr = LogisticRegression(featuresCol="features", labelCol="next_negative", maxIter=50, regParam=1e-4)
+    return Pipeline(stages=[_assembler(DROP_FEATURES), lr]).fit(train)
 
 
 def balance_drop_classifier(
@@ -137,12 +149,6 @@ def balance_drop_classifier(
     )
 
 
-EVALUATION_SCHEMA = (
-    "month_end date, customers long, actual_negative long, predicted_negative long, "
-    "true_positive long, precision double, recall double, accuracy double, majority_accuracy double"
-)
-
-
 def _confusion(scored: DataFrame, month: dt.date) -> DataFrame:
     actual = F.col("next_negative") == 1.0
     predicted = F.col("prediction") == 1.0
@@ -161,6 +167,7 @@ def _confusion(scored: DataFrame, month: dt.date) -> DataFrame:
         F.when(pos > 0, tp / pos).alias("recall"),
         F.when(n > 0, right / n).alias("accuracy"),
         F.when(n > 0, F.greatest(pos, n - pos) / n).alias("majority_accuracy"),
+        F.when(n > 0, F.count(F.when(F.col("next_negative") == F.col("negative_lag1"), 1)) / n).alias("unchanged_accuracy"),
     )
 
 
@@ -174,7 +181,8 @@ def balance_drop_classifier_evaluation(
     For each month with at least one earlier labelled month, the classifier
     is trained on the windows whose target lies before it and scored on that
     month's windows: precision, recall and accuracy of the prediction, beside
-    the accuracy of always guessing the majority class. The loop runs over
+    the accuracy of always guessing the majority class and of guessing that
+    each balance keeps its sign. The loop runs over
     months (a handful), each step being a distributed fit and aggregate.
     """
     if months < 4:
@@ -200,9 +208,9 @@ def fit_net_flow_model(series: DataFrame, months: int, last_target: int):
     """Linear regression of a month's net flow on the two months before it."""
     train = _training_windows(series, months, last_target)
     lr = LinearRegression(
-        featuresCol="features", labelCol="next_net_flow", regParam=RIDGE, elasticNetParam=0.0, solver="normal"
+        featuresCol="features", labelCol="next_net_flow", regParam=RIDGE, loss="huber", maxIter=200, tol=1e-9
     )
-    return Pipeline(stages=[_assembler(), lr]).fit(train)
+    return Pipeline(stages=[_assembler(FEATURES), lr]).fit(train)
 
 
 def net_flow_forecast(

@@ -103,7 +103,7 @@ def test_steady_state_matches_power_iteration(spark):
     assert sum(got.values()) == pytest.approx(1.0)
 
 
-def test_balance_drop_classifier_beats_majority_on_held_out_month(spark):
+def test_balance_drop_classifier_beats_simple_guesses_on_held_out_month(spark):
     txns = tables.customer_transactions(spark, data_dir("sf0.01"))
     series = models.monthly_series(txns).cache()
     model = models.fit_balance_drop_model(series, 4, 2)
@@ -158,4 +158,5 @@ def test_classifier_evaluation_counts_match_a_python_tally(spark):
     assert row["precision"] == pytest.approx(tp / pred)
     assert row["recall"] == pytest.approx(tp / pos)
     assert row["accuracy"] == pytest.approx(sum(a == p for a, p in pairs) / n)
+    assert row["accuracy"] >= row["unchanged_accuracy"] > row["majority_accuracy"]
     assert row["majority_accuracy"] == pytest.approx(max(pos, n - pos) / n)
