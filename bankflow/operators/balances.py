@@ -311,3 +311,32 @@ def negative_balance_months(
         F.when(first_neg > 0, F.get(ends_arr, (first_neg - 1).cast("int"))).alias("first_negative_month"),
         F.array_min("balances").alias("lowest_balance"),
     )
+
+
+def monthly_interest(txns: DataFrame, annual_rate: float = 0.06) -> DataFrame:
+    """Interest per customer and month on its daily closing balance.
+
+    Each day with a positive balance earns balance * annual_rate / 365 up to
+    the end of the ledger's last month. A balance holds from one day with
+    entries to the next, so the work grows with those days and with the months
+    that balances last, not with every day.
+    """
+    last = txns.agg(F.last_day(F.max("txn_date"))).first()[0]
+    amount = F.when(is_type("txn_type", "deposit"), F.col("txn_amount")).when(
+        F.col("txn_type").isin(*STUDY_TYPES), -F.col("txn_amount")
+    )
+    daily = txns.where(F.col("txn_date").isNotNull()).groupBy("customer_id", "txn_date").agg(F.sum(amount).alias("net"))
+    by_day = Window.partitionBy("customer_id").orderBy("txn_date")
+    held = daily.select(
+        "customer_id",
+        F.col("txn_date").alias("begin"),
+        F.coalesce(F.date_sub(F.lead("txn_date").over(by_day), 1), F.lit(last).cast("date")).alias("end"),
+        F.sum("net").over(by_day).alias("balance"),
+    ).where(F.col("balance") > 0)
+    months = F.sequence(F.trunc("begin", "month"), F.trunc("end", "month"), F.expr("interval 1 month"))
+    parts = held.withColumn("month", F.explode(months)).withColumn("month_end", F.last_day("month"))
+    days = F.datediff(F.least("end", "month_end"), F.greatest("begin", "month")) + 1
+    return parts.groupBy("customer_id", "month_end").agg(
+        F.sum(days).cast("int").alias("earning_days"),
+        (F.sum(days * F.col("balance")) * F.lit(annual_rate) / 365).alias("interest"),
+    )

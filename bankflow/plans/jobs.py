@@ -281,6 +281,10 @@ def negative_balance_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.negative_balance_months(_txns(spark, data_dir))
 
 
+def monthly_interest(spark: SparkSession, data_dir: str, annual_rate: float = 0.06) -> DataFrame:
+    return balances.monthly_interest(_txns(spark, data_dir), annual_rate)
+
+
 # Both fact tables
 
 
