@@ -126,3 +126,36 @@ def unallocated_customers(txns: DataFrame, nodes: DataFrame) -> DataFrame:
             F.coalesce("txn_rows", "stay_rows").alias("rows"),
         )
     )
+
+
+def node_transaction_volume(txns: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per month and node: transactions booked while the node held the customer.
+
+    The holding stay is the last in stay order that covers the booking date.
+    Entries without such a stay or without a date count under NULL. The ledger
+    is first reduced to one row per customer and day, so a busy account meets
+    its stays once a day instead of once an entry.
+    """
+    days = txns.groupBy("customer_id", "txn_date").agg(
+        F.count(F.lit(1)).alias("txns"), F.sum("txn_amount").alias("amount")
+    )
+    stays = nodes.where(F.col("node_id").isNotNull()).select(
+        F.col("customer_id").alias("holder"), "region_id", "node_id", "start_date", "end_date"
+    )
+    covers = (F.col("start_date") <= F.col("txn_date")) & (
+        F.col("end_date").isNull() | (F.col("end_date") >= F.col("txn_date"))
+    )
+    held = (
+        days.join(stays, (F.col("customer_id") == F.col("holder")) & covers, "left")
+        .groupBy("customer_id", "txn_date")
+        .agg(
+            F.first("txns").alias("txns"),
+            F.first("amount").alias("amount"),
+            F.max_by(F.struct("region_id", "node_id"), stay_order_key()).alias("node"),
+        )
+    )
+    return held.groupBy(F.last_day("txn_date").alias("month_end"), "node.region_id", "node.node_id").agg(
+        F.sum("txns").alias("txn_count"),
+        F.count_distinct("customer_id").alias("customer_count"),
+        F.sum("amount").alias("total_amt"),
+    )

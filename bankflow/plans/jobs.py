@@ -296,6 +296,10 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_profile(_txns(spark, data_dir), _nodes(spark, data_dir))
 
 
+def node_transaction_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.node_transaction_volume(_txns(spark, data_dir), _nodes(spark, data_dir))
+
+
 def unallocated_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.unallocated_customers(_txns(spark, data_dir), _nodes(spark, data_dir))
 
