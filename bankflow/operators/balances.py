@@ -313,6 +313,22 @@ def negative_balance_months(
     )
 
 
+def balance_periods(txns: DataFrame, last_day: dt.date | None) -> DataFrame:
+    """Per customer, its balance from one day with entries to the next (`begin`
+    to `end`, both inclusive; the last period ends on `last_day`)."""
+    amount = F.when(is_type("txn_type", "deposit"), F.col("txn_amount")).when(
+        F.col("txn_type").isin(*STUDY_TYPES), -F.col("txn_amount")
+    )
+    daily = txns.where(F.col("txn_date").isNotNull()).groupBy("customer_id", "txn_date").agg(F.sum(amount).alias("net"))
+    by_day = Window.partitionBy("customer_id").orderBy("txn_date")
+    return daily.select(
+        "customer_id",
+        F.col("txn_date").alias("begin"),
+        F.coalesce(F.date_sub(F.lead("txn_date").over(by_day), 1), F.lit(last_day).cast("date")).alias("end"),
+        F.coalesce(F.sum("net").over(by_day), F.lit(0)).cast("long").alias("balance"),
+    )
+
+
 def monthly_interest(txns: DataFrame, annual_rate: float = 0.06) -> DataFrame:
     """Interest per customer and month on its daily closing balance.
 
@@ -322,17 +338,7 @@ def monthly_interest(txns: DataFrame, annual_rate: float = 0.06) -> DataFrame:
     that balances last, not with every day.
     """
     last = txns.agg(F.last_day(F.max("txn_date"))).first()[0]
-    amount = F.when(is_type("txn_type", "deposit"), F.col("txn_amount")).when(
-        F.col("txn_type").isin(*STUDY_TYPES), -F.col("txn_amount")
-    )
-    daily = txns.where(F.col("txn_date").isNotNull()).groupBy("customer_id", "txn_date").agg(F.sum(amount).alias("net"))
-    by_day = Window.partitionBy("customer_id").orderBy("txn_date")
-    held = daily.select(
-        "customer_id",
-        F.col("txn_date").alias("begin"),
-        F.coalesce(F.date_sub(F.lead("txn_date").over(by_day), 1), F.lit(last).cast("date")).alias("end"),
-        F.sum("net").over(by_day).alias("balance"),
-    ).where(F.col("balance") > 0)
+    held = balance_periods(txns, last).where(F.col("balance") > 0)
     months = F.sequence(F.trunc("begin", "month"), F.trunc("end", "month"), F.expr("interval 1 month"))
     parts = held.withColumn("month", F.explode(months)).withColumn("month_end", F.last_day("month"))
     days = F.datediff(F.least("end", "month_end"), F.greatest("begin", "month")) + 1
@@ -340,3 +346,83 @@ def monthly_interest(txns: DataFrame, annual_rate: float = 0.06) -> DataFrame:
         F.sum(days).cast("int").alias("earning_days"),
         (F.sum(days * F.col("balance")) * F.lit(annual_rate) / 365).alias("interest"),
     )
+
+
+#: Days that the average balance of the storage plan covers.
+AVERAGE_DAYS = 30
+
+
+def data_allocation_options(txns: DataFrame) -> DataFrame:
+    """Storage needed per month if customers get one unit per unit of positive balance.
+
+    Three ways to set it: by the balance at the end of the previous month, by
+    the mean daily balance over the 30 days up to then, or in real time, which
+    needs the month's greatest daily total. One row per month of the ledger,
+    idle months included; a ledger without dates gives no rows.
+
+    Daily totals come from the changes of each customer's need, so only one row
+    per calendar day is summed in order, however many customers there are.
+    """
+    span = txns.agg(
+        F.trunc(F.min("txn_date"), "month").alias("first"), F.last_day(F.max("txn_date")).alias("last")
+    ).first()
+    first, last = (F.lit(day).cast("date") for day in span)
+    periods = balance_periods(txns, span["last"])
+
+    need = F.greatest("balance", F.lit(0))
+    steps = F.array(
+        F.struct(F.col("begin").alias("day"), need.alias("change")),
+        F.struct(F.date_add("end", 1).alias("day"), (-need).alias("change")),
+    )
+    changes = periods.where(F.col("balance") > 0).select(F.inline(steps)).groupBy("day").agg(F.sum("change").alias("change"))
+    days = txns.sparkSession.range(1).select(F.explode(F.sequence(first, last)).alias("day"))
+    totals = days.join(changes, "day", "left").select(
+        "day", F.coalesce(F.sum("change").over(Window.orderBy("day")), F.lit(0)).alias("total")
+    )
+    months = totals.groupBy(F.last_day("day").alias("month_end")).agg(
+        F.max("total").alias("peak"), F.max_by("total", "day").alias("closing")
+    )
+
+    # A period counts in every 30-day window that it overlaps; windows end with a month.
+    window_end = F.last_day("month")
+    window_begin = F.date_sub(window_end, AVERAGE_DAYS - 1)
+    overlapped = F.sequence(
+        F.trunc("begin", "month"), F.trunc(F.date_add("end", AVERAGE_DAYS - 1), "month"), F.expr("interval 1 month")
+    )
+    shared_days = F.datediff(F.least("end", window_end), F.greatest("begin", window_begin)) + 1
+    averages = (
+        periods.withColumn("month", F.explode(overlapped))
+        .where((shared_days > 0) & (window_end < last))
+        .groupBy("customer_id", window_end.alias("window_end"))
+        .agg(F.sum(shared_days * F.col("balance")).alias("balance_days"))
+        .groupBy(F.last_day(F.date_add("window_end", 1)).alias("month_end"))
+        .agg((F.sum(F.greatest("balance_days", F.lit(0))) / AVERAGE_DAYS).alias("average"))
+    )
+    return months.join(averages, "month_end", "left").select(
+        "month_end",
+        F.lag("closing", 1, 0).over(Window.orderBy("month_end")).alias("data_month_end"),
+        F.coalesce("average", F.lit(0.0)).alias("data_average"),
+        F.col("peak").alias("data_real_time"),
+    )
+
+
+def customer_cohorts(history: DataFrame) -> DataFrame:
+    """Each customer's cohorts by its first two balances in a closing-balance history.
+
+    Counting these rows gives `balance_cohort_counts`. Zero and NULL balances
+    have no sign; only a positive first balance can rise, fall or turn negative.
+    """
+    balance = F.col("closing_balance")
+    first, second = F.col("first_balance"), F.col("second_balance")
+    pairs = history.where(F.col("row_num") <= 2).groupBy("customer_id").agg(
+        F.max(F.when(F.col("row_num") == 1, balance)).alias("first_balance"),
+        F.max(F.when(F.col("row_num") == 2, balance)).alias("second_balance"),
+    )
+    return pairs.select(
+        "*",
+        F.when(first < 0, "negative").when(first > 0, "positive").alias("first_sign"),
+        F.when((first > 0) & _gt_factor(second, first, INCREASE_FACTOR), "increased")
+        .when((first > 0) & _lt_factor(second, first, DECREASE_FACTOR), "decreased")
+        .alias("balance_change"),
+        F.coalesce((first > 0) & (second < 0), F.lit(False)).alias("turned_negative"),
+    )

@@ -10,7 +10,7 @@ large a customer's share of the feed is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankflow import schemas
@@ -127,14 +127,18 @@ def monthly_active_from_events(current: DataFrame, min_deposits: int = 2, min_sp
     )
 
 
+def month_close(month_end: Column, grace_days: int = 7) -> Column:
+    """When a month closes: midnight starting day `grace_days + 1` after its end."""
+    return F.date_add(month_end, grace_days + 1).cast("timestamp_ntz")
+
+
 def on_time_versions(feed: DataFrame, grace_days: int = 7) -> DataFrame:
     """Versions received before midnight starting day `grace_days + 1` after their month end.
 
     A month closes a week after it ends; a version arriving later is dropped.
     NULL booking dates are dropped too.
     """
-    me = F.last_day("txn_date")
-    close_at = F.date_add(me, grace_days + 1).cast("timestamp_ntz")
+    close_at = month_close(F.last_day("txn_date"), grace_days)
     return feed.where(F.col("txn_date").isNotNull() & (F.col("received_at") < close_at))
 
 
@@ -152,3 +156,86 @@ def monthly_net_flow_from_events(current: DataFrame) -> DataFrame:
     return counted.groupBy("customer_id", F.last_day("txn_date").alias("month_end")).agg(
         F.sum(signed_event_amount()).alias("net_flow"), F.count(F.lit(1)).alias("events")
     )
+
+
+def counted_amount() -> Column:
+    """What a version adds to its customer's balance; NULL unless customer, date,
+    amount and a known type are all there. For normalised type text."""
+    return F.when(F.col("customer_id").isNotNull() & F.col("txn_date").isNotNull(), signed_event_amount())
+
+
+def distinct_versions(feed: DataFrame) -> DataFrame:
+    """Each version of an event once, with normalised type and only the columns
+    of the ledger. Redeliveries are combined before the shuffle."""
+    return normalise_feed(feed.select(*LEDGER_COLUMNS)).dropDuplicates(["event_id", "received_at"])
+
+
+def restate_closed_months(feed: DataFrame, grace_days: int = 7) -> DataFrame:
+    """Closed months whose net flow has changed since: flow at close, flow now, difference.
+
+    A version counts at its month's close if it had arrived and its successor
+    had not; it counts now if it has no successor. So each version decides by
+    itself for which of the two it counts, and one sum per customer and month
+    gives both.
+    """
+    in_order = Window.partitionBy("event_id").orderBy("received_at")
+    close_at = month_close(F.last_day("txn_date"), grace_days)
+    followed_at = F.lead("received_at").over(in_order)
+    at_close = (F.col("received_at") < close_at) & (F.col("followed_at").isNull() | (F.col("followed_at") >= close_at))
+    amount = F.col("amount")
+    flows = (
+        distinct_versions(feed)
+        .select("*", followed_at.alias("followed_at"), counted_amount().alias("amount"))
+        .where(amount.isNotNull())
+        .groupBy("customer_id", F.last_day("txn_date").alias("month_end"))
+        .agg(
+            F.sum(F.when(at_close, amount).otherwise(0)).alias("flow_at_close"),
+            F.sum(F.when(F.col("followed_at").isNull(), amount).otherwise(0)).alias("flow_now"),
+        )
+    )
+    return flows.where(F.col("flow_at_close") != F.col("flow_now")).select(
+        "*", (F.col("flow_now") - F.col("flow_at_close")).alias("adjustment")
+    )
+
+
+def overdraft_alerts(feed: DataFrame) -> DataFrame:
+    """Every time at which a customer's running balance fell below zero.
+
+    A version adds its amount when received and takes back that of the version
+    it replaces, which may be another customer's. Balances run in two steps,
+    over a customer's days and within each day, so that a busy account's
+    history is spread over many tasks.
+    """
+    in_order = Window.partitionBy("event_id").orderBy("received_at")
+    counted = F.struct("customer_id", counted_amount().alias("amount"))
+    changes = (
+        distinct_versions(feed)
+        .select("received_at", counted.alias("now"), F.lag(counted).over(in_order).alias("before"))
+        .select(
+            "received_at",
+            F.inline(
+                F.array(
+                    F.struct("now.customer_id", "now.amount"),
+                    F.struct(F.col("before.customer_id"), (-F.col("before.amount")).alias("amount")),
+                )
+            ),
+        )
+        .where(F.col("amount").isNotNull())
+        .groupBy("customer_id", "received_at")
+        .agg(F.sum("amount").alias("change"))
+        .withColumn("day", F.to_date("received_at"))
+    )
+    earlier_days = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        changes.groupBy("customer_id", "day")
+        .agg(F.sum("change").alias("change"))
+        .select("customer_id", "day", F.coalesce(F.sum("change").over(earlier_days), F.lit(0)).alias("opening"))
+    )
+    within_day = Window.partitionBy("customer_id", "day").orderBy("received_at")
+    balance = F.col("opening") + F.col("so_far")
+    return (
+        changes.withColumn("so_far", F.sum("change").over(within_day))
+        .join(days, ["customer_id", "day"])
+        .where((balance < 0) & (balance - F.col("change") >= 0))
+        .select("customer_id", F.col("received_at").alias("alert_at"), balance.alias("balance"))
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankflow import schemas
-from bankflow.operators import activity, allocations, approx, balances, changes, customers, feed, reconcile
+from bankflow.operators import activity, allocations, approx, balances, changes, customers, feed, reconcile, timeline, unusual
 from bankflow.plans import reports
 from bankflow.plans import run_all as run_all_plan
 from bankflow.session import shared_dir
@@ -90,6 +90,13 @@ def transaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.transaction_report(_txns(spark, data_dir), work_dir(spark, data_dir, "reports"))
 
 
+def balance_study_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the saved balance history, then derive all cohort results from it."""
+    publish.drop_written(spark, f"{work_dir(spark, data_dir, 'tables')}/{SNAPSHOT_VIEW}")
+    history = save_closing_balance_history(spark, data_dir)
+    return reports.balance_study_report(history, work_dir(spark, data_dir, "reports"))
+
+
 def run_all_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_all_plan.run_all_analyses(spark, data_dir, work_dir(spark, data_dir, "results", "regions", "customer_nodes", "customer_transactions"))
 
@@ -153,6 +160,13 @@ def current_allocation(spark: SparkSession, data_dir: str, as_of: dt.date = dt.d
     return allocations.current_allocation(_nodes(spark, data_dir), as_of)
 
 
+def allocation_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish which node held each customer when, for joins by date."""
+    periods = timeline.allocation_timeline(_nodes(spark, data_dir))
+    version = publish.publish(periods, f"{work_dir(spark, data_dir, 'tables')}/allocation_timeline")
+    return spark.read.parquet(version)
+
+
 def node_monthly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocations.node_monthly_occupancy(_nodes(spark, data_dir))
 
@@ -285,6 +299,14 @@ def monthly_interest(spark: SparkSession, data_dir: str, annual_rate: float = 0.
     return balances.monthly_interest(_txns(spark, data_dir), annual_rate)
 
 
+def data_allocation_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balances.data_allocation_options(_txns(spark, data_dir))
+
+
+def score_unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unusual.score_unusual_transactions(_txns(spark, data_dir))
+
+
 # Both fact tables
 
 
@@ -315,6 +337,10 @@ def late_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.late_feed_events(tables.txn_feed(spark, data_dir))
 
 
+def restate_closed_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.restate_closed_months(tables.txn_feed(spark, data_dir))
+
+
 # Feed (streaming)
 
 
@@ -369,6 +395,12 @@ def stream_monthly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.monthly_net_flow_from_events(current)
 
 
+def stream_overdraft_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts over all versions captured so far. They follow from the times of
+    receipt alone, so a restart neither loses nor repeats one."""
+    return feed.overdraft_alerts(_captured_feed(spark, data_dir))
+
+
 def _captured_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     wd = stream_dir(spark, data_dir, "node_changes")
     log_dir = feed_stream.capture(spark, tables.table_path(data_dir, "node_changes"), schemas.NODE_CHANGES, wd)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankflow.operators import activity, allocations
+from bankflow.operators import activity, allocations, balances
 from bankflow.sources import publish
 
 
@@ -67,3 +67,14 @@ def transaction_report(txns: DataFrame, out_dir: str) -> DataFrame:
     publish.publish(activity.txn_date_range(txns), f"{base}/txn_date_range")
     version = publish.publish(activity.txn_type_summary(txns), f"{base}/transaction_report")
     return txns.sparkSession.read.parquet(version)
+
+
+def balance_study_report(history: DataFrame, out_dir: str) -> DataFrame:
+    """Write the cohort counts and shares of a saved closing-balance history and
+    each customer's cohorts; return the latter."""
+    spark = history.sparkSession
+    base = out_dir.rstrip("/")
+    counts = spark.read.parquet(publish.publish(balances.balance_cohort_counts(history), f"{base}/balance_cohort_counts"))
+    publish.publish(balances.balance_cohort_percentages(counts), f"{base}/balance_cohort_percentages")
+    version = publish.publish(balances.customer_cohorts(history), f"{base}/balance_study_report")
+    return spark.read.parquet(version)

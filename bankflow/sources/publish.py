@@ -5,7 +5,8 @@ written completely (the Parquet committer adds `_SUCCESS` last) before any
 reader can pick it; readers take the newest complete version. Publishing
 therefore replaces a table atomically without deleting anything, and a job
 stopped half way leaves only an incomplete version that no reader selects.
-Old versions are kept; pruning them is left to the storage's retention policy.
+`drop_written` deletes the versions that this run wrote; pruning those of
+earlier runs is left to the storage's retention policy.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+#: Version folders that this run wrote, by table folder.
+_written: dict[str, list[str]] = {}
+
 
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -72,10 +76,18 @@ def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    _written.setdefault(table_dir.rstrip("/"), []).append(version_dir)
     writer.parquet(version_dir)
     return version_dir
 
 
+def drop_written(spark: SparkSession, table_dir: str) -> None:
+    """Delete the stored rows of a table, as far as this run wrote them."""
+    for version_dir in _written.pop(table_dir.rstrip("/"), []):
+        fs, jpath = _hadoop_fs(spark, version_dir)
+        fs.delete(jpath, True)
+
+
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
     """Read the newest complete version of a published table."""
     version_dir = latest_version(spark, table_dir)
