@@ -269,51 +269,40 @@ def node_monthly_occupancy(
 def validate_customer_nodes(nodes: DataFrame, regions: DataFrame) -> DataFrame:
     """Data-quality report: one row per rule with its independent violation count.
 
-    The table is reduced once to its distinct rows with their multiplicity;
-    every rule is then counted from that reduction, so the raw table is
-    scanned and shuffled once (the planner reuses the exchange).
+    One scan feeds all rules. The table is reduced to its distinct rows, then
+    to customers' start dates, then to customers, and each step adds the counts
+    of the rules that it can decide.
     """
+    copies = F.col("copies")
+    known = regions.select(F.col("region_id").alias("known_region")).distinct()
     distinct_rows = nodes.groupBy(*nodes.columns).agg(F.count(F.lit(1)).alias("copies"))
-    c = F.col("copies")
-    zero = F.lit(0).cast("long")
-
-    simple = distinct_rows.agg(
-        F.coalesce(F.sum(F.when(F.col("node_id").isNull(), c)), zero).alias("null_node"),
-        F.coalesce(F.sum(F.when(F.col("end_date").isNull(), c)), zero).alias("null_end"),
-        F.coalesce(F.sum(F.when(F.col("end_date") < F.col("start_date"), c)), zero).alias(
-            "end_before_start"
-        ),
-        F.coalesce(F.sum(c - 1), zero).alias("duplicate_row"),
-    ).select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(name).alias("rule"), F.col(name).cast("long").alias("violations"))
-                    for name in ("null_node", "null_end", "end_before_start", "duplicate_row")
-                ]
-            )
-        ).alias("r")
-    ).select("r.*")
-
-    known = regions.select("region_id").distinct()
-    unknown_region = (
-        distinct_rows.join(known, "region_id", "left_anti")
-        .agg(F.coalesce(F.sum(c), zero).cast("long").alias("violations"))
-        .select(F.lit("unknown_region").alias("rule"), "violations")
+    by_row = {
+        "null_node": F.when(F.col("node_id").isNull(), copies),
+        "null_end": F.when(F.col("end_date").isNull(), copies),
+        "end_before_start": F.when(F.col("end_date") < F.col("start_date"), copies),
+        "duplicate_row": copies - 1,
+        "unknown_region": F.when(F.col("known_region").isNull(), copies),
+    }
+    by_start = (
+        distinct_rows.join(known, F.col("region_id") == F.col("known_region"), "left")
+        .groupBy("customer_id", "start_date")
+        .agg(
+            *[F.sum(violations).alias(rule) for rule, violations in by_row.items()],
+            (F.count(F.lit(1)) - 1).alias("same_start"),
+            F.min("region_id").alias("lowest_region"),
+            F.max("region_id").alias("highest_region"),
+        )
     )
-    same_start = (
-        distinct_rows.groupBy("customer_id", "start_date")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.col("n") - 1), zero).cast("long").alias("violations"))
-        .select(F.lit("same_start").alias("rule"), "violations")
+    summed = [*by_row, "same_start"]
+    by_customer = by_start.groupBy("customer_id").agg(
+        *[F.sum(rule).alias(rule) for rule in summed],
+        F.when(F.min("lowest_region") < F.max("highest_region"), 1).alias("region_switch"),
     )
-    region_switch = (
-        distinct_rows.groupBy("customer_id")
-        .agg(F.count_distinct("region_id").alias("n"))
-        .agg(F.count(F.when(F.col("n") > 1, 1)).cast("long").alias("violations"))
-        .select(F.lit("region_switch").alias("rule"), "violations")
+    rules = [*summed, "region_switch"]
+    totals = by_customer.agg(*[F.coalesce(F.sum(rule), F.lit(0)).cast("long").alias(rule) for rule in rules])
+    return totals.select(
+        F.inline(F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("violations")) for rule in rules]))
     )
-    return simple.unionByName(unknown_region).unionByName(same_start).unionByName(region_switch)
 
 
 __all__ = [

@@ -233,8 +233,9 @@ def net_flow_forecast(
     region_totals = with_region.groupBy(F.col("region_id").alias("total_region_id")).agg(
         F.sum("forecast_net_flow").alias("region_forecast_net_flow")
     )
+    # One row per region, so every customer meets its total without a shuffle on so few keys.
     joined = with_region.join(
-        region_totals, F.col("region_id").eqNullSafe(F.col("total_region_id")), "left"
+        F.broadcast(region_totals), F.col("region_id").eqNullSafe(F.col("total_region_id")), "left"
     )
     return joined.select(
         "customer_id",

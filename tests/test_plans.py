@@ -129,3 +129,9 @@ def test_reconciliation_joins_the_aggregates_without_another_shuffle(spark, fold
         assert schemas and not any("memo" in s or "channel" in s for s in schemas)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_validation_scans_the_stays_once(spark):
+    folder = data_dir("sf0.001")
+    plan = jobs.validate_customer_nodes(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("customer_nodes.parquet") == 1
