@@ -92,14 +92,15 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _feature_counts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Toxic and clean documents of this partition that hold each feature of a toxic one."""
+    """Toxic and clean documents of this partition that hold each feature."""
     toxic, clean = Counter(), Counter()
     for batch in batches:
         for text, label in zip(batch["text"], batch["label"], strict=True):
             words = set(WORD_OR_END.findall(text.lower()))
             (toxic if label else clean).update({f for w in words if w[0] not in ".!?\n" for f in word_features(w)})
+    features = list(toxic | clean)
     yield pd.DataFrame(
-        {"feature": list(toxic), "toxic": list(toxic.values()), "clean": [clean[f] for f in toxic]}
+        {"feature": features, "toxic": [toxic[f] for f in features], "clean": [clean[f] for f in features]}
     ).astype({"feature": str, "toxic": "int64", "clean": "int64"})
 
 

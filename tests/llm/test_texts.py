@@ -179,6 +179,12 @@ def test_toxicity_of_documents_not_learnt_from(spark):
     assert sum("grumbl" in s for s in located) / len(located) > 0.9
 
 
+def test_toxic_features_are_the_same_however_rows_are_dealt(spark):
+    docs, labels = labelled_documents(spark, toxic=True)
+    whole, dealt = (toxicity.fit_toxicity(docs.repartition(n), labels) for n in (1, 60))
+    assert whole.weights.keys() == dealt.weights.keys()
+
+
 def test_classifiers_take_odd_texts_and_missing_labels(spark):
     odd = documents(spark, ODD_TEXTS)
     none = spark.createDataFrame([], "doc_id bigint, label int")
