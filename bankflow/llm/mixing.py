@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bankflow.llm.scratch import save
+from bankflow.llm.scratch import number_rows, save
 
 GOLDEN_RATIO = (math.sqrt(5) - 1) / 2
 WORD = r"[^\x20\x09-\x0D]+"
@@ -133,14 +133,33 @@ def mix_sources(
 
     Documents without words (null, empty or blank texts) get no block. A long
     document may lie in several blocks, and one that repeats in several slots.
-    The same rows give the same mix: documents are shuffled by a hash of their id.
+    The same rows give the same mix: documents are shuffled by a hash of their
+    id, or of their text if they have none.
     """
-    sized = save(
+    mix = plan_mix(measure_rows(docs, F.monotonically_increasing_id(), doc_id, text, source), weights, share, max_repeats)
+    return Mix(mix.documents.drop("row_id"), mix.blocks.drop("row_id"))
+
+
+def measure_rows(
+    docs: DataFrame, row_id: Column, doc_id: str = "doc_id", text: str = "text", source: str = "source"
+) -> DataFrame:
+    """(row_id, doc_id, source, size, text_hash) of every row, as a written table."""
+    return save(
         docs.select(
-            F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), count_words(F.col(text)).alias("size")
+            row_id.alias("row_id"),
+            F.col(doc_id).alias("doc_id"),
+            F.col(source).alias("source"),
+            count_words(F.col(text)).alias("size"),
+            F.xxhash64(text).alias("text_hash"),
         ),
         "word-counts",
     )
+
+
+def plan_mix(
+    sized: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, max_repeats: float = MAX_REPEATS
+) -> Mix:
+    """The mix of measured rows; both of its tables also have the row_id, as ids may be null or repeated."""
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     targets = save(source_targets(sizes, weights, share, max_repeats), "source-targets")
     slots = save(slot_schedule(targets), "mix-slots")
@@ -152,12 +171,13 @@ def mix_sources(
         }
     ).drop("source")
 
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
+    shuffle_hash = F.when(F.col("doc_id").isNull(), F.col("text_hash")).otherwise(F.xxhash64("doc_id"))
+    place = F.pmod(shuffle_hash, F.lit(1 << 40)) / float(1 << 40)
     shuffled = (
         sized.where("size > 0")
         .join(streams, sized["source"].eqNullSafe(F.col("name")))
         .withColumn("piece", F.floor(place * F.ceil(F.col("n_docs") / PIECE_ROWS)))
-        .withColumn("order", F.struct(place, "doc_id"))
+        .withColumn("order", F.struct(place, "doc_id", "text_hash", "row_id"))
     )
     placed = with_sum_before(shuffled, "order", F.col("size"), "at")
     repeats = F.sequence(F.lit(0), F.ceil(F.lit(float(max_repeats))).cast("int") - 1)
@@ -172,10 +192,10 @@ def mix_sources(
     block_begin = F.greatest(begin, F.col("rank") * F.col("block_words"))
     block_end = F.least(end, (F.col("rank") + 1) * F.col("block_words"))
     blocks = laid.join(slots, ["source_no", "rank"]).select(
-        "doc_id", "slot", "repeat", (block_begin - begin).alias("start"), (block_end - block_begin).alias("words")
+        "row_id", "doc_id", "slot", "repeat", (block_begin - begin).alias("start"), (block_end - block_begin).alias("words")
     )
     known = targets.select(F.col("source").alias("name"), "source_size", "target")
-    documents = sized.join(known, sized["source"].eqNullSafe(known["name"])).drop("name")
+    documents = sized.join(known, sized["source"].eqNullSafe(known["name"])).drop("name", "text_hash")
     return Mix(documents, blocks)
 
 
@@ -184,17 +204,17 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     Needs the columns doc_id, text and source.
     """
-    blocks = mix_sources(docs, **options).blocks
-    order = blocks.where("start = 0").select(F.col("doc_id").alias("mix_id"), "slot", "repeat")
-    packed = docs.select("doc_id", F.struct("*").alias("row"))
-    mixed = packed.join(order, packed["doc_id"] == order["mix_id"]).repartitionByRange("slot", "mix_id")
+    rows = number_rows(docs)
+    blocks = plan_mix(measure_rows(rows, F.col("row_id"), "row.doc_id", "row.text", "row.source"), **options).blocks
+    order = blocks.where("start = 0").select("row_id", F.col("doc_id").alias("mix_id"), "slot")
+    mixed = rows.join(order, "row_id").repartitionByRange("slot", "mix_id")
     return mixed.sortWithinPartitions("slot", "mix_id").select("row.*")
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its size, its source's size and target, and the words that the mix takes from it."""
-    mix = mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    taken = mix.blocks.groupBy("doc_id").agg(F.sum("words").alias("taken"))
-    return mix.documents.join(taken, "doc_id", "left").select(
+    """Per row of the documents: its size, its source's size and target, and the words that the mix takes from it."""
+    mix = plan_mix(measure_rows(spark.read.parquet(f"{data_dir}/documents.parquet"), F.monotonically_increasing_id()))
+    taken = mix.blocks.groupBy("row_id").agg(F.sum("words").alias("taken"))
+    return mix.documents.join(taken, "row_id", "left").select(
         "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken")
     )

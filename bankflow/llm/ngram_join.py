@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankflow.llm.components import connected_components
-from bankflow.llm.scratch import save
+from bankflow.llm.scratch import number_rows, save
 
 NGRAM_WORDS = 5
 #: Least similarity, in hundredths.
@@ -314,9 +314,26 @@ def group_similar(docs: DataFrame, size: int = NGRAM_WORDS) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """`docs` (doc_id, text and others) without those similar to one of a smaller id in their group."""
-    repeated = group_similar(docs.where("doc_id is not null")).where("doc_id != component_id").select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    """`docs` (doc_id, text and others) with only the row of the smallest id from each group of similar ones.
+
+    Of rows that share an id and a text, one stays, also if the text has no
+    words. Rows without an id all stay.
+    """
+    rows = number_rows(docs)
+    known = rows.where("row.doc_id is not null")
+    groups = group_similar(known.select(F.col("row_id").alias("doc_id"), "row.text")).withColumnRenamed("doc_id", "row_id")
+    members = known.select("row_id", F.col("row.doc_id").alias("id"), F.xxhash64("row.text").alias("text")).join(groups, "row_id")
+    wordless = F.col("n_ngrams") == 0
+    first = (
+        members.groupBy(
+            F.when(~wordless, F.col("component_id")).alias("component"),
+            F.when(wordless, F.struct("id", "text")).alias("same"),
+        )
+        .agg(F.min(F.struct("id", "text", "row_id")).alias("first"))
+        .select("first.row_id")
+    )
+    kept = first.union(rows.where("row.doc_id is null").select("row_id"))
+    return rows.join(kept, "row_id", "left_semi").select("row.*")
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:

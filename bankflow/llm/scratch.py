@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bankflow.session import shared_dir
 
@@ -29,3 +30,8 @@ def save(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def number_rows(df: DataFrame) -> DataFrame:
+    """`df` as a written table (row_id, row): every row gets a key of its own, whatever ids it holds."""
+    return save(df.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")), "numbered-rows")

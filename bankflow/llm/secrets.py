@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankflow.llm.scratch import save
+from bankflow.llm.scratch import number_rows, save
 
 
 class Kind(NamedTuple):
@@ -80,7 +80,7 @@ def find_secrets(
     owner: str = "source",
     repository: str = "doc_id",
 ) -> DataFrame:
-    """Secret spans of every document: (doc_id, base, added), sorted arrays of spans.
+    """Secret spans of every row of `docs`: (doc_id, base, added), sorted arrays of spans.
 
     A span is (start, kind, end, value); start and end count code points, end
     exclusive, and kind indexes assign, access, hex, token. `base` holds every
@@ -92,6 +92,7 @@ def find_secrets(
     body = F.coalesce(F.col(text), F.lit(""))
     scanned = save(
         docs.select(
+            F.monotonically_increasing_id().alias("row_id"),
             F.col(doc_id).alias("doc_id"),
             F.col(owner).cast("string").alias("owner"),
             F.col(repository).cast("string").alias("repository"),
@@ -105,13 +106,13 @@ def find_secrets(
         lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])),
     )
     tokens = scanned.where(F.size("tokens") > 0).select(
-        "doc_id", "owner", "repository", F.explode(apart).alias("span")
+        "row_id", "owner", "repository", F.explode(apart).alias("span")
     ).withColumn("hash", F.sha2("span.value", 256))
     live = save(live_looking(tokens), "live-tokens")
     added = (
-        tokens.join(live, "hash").groupBy("doc_id").agg(F.array_sort(F.collect_list("span")).alias("added"))
+        tokens.join(live, "hash").groupBy("row_id").agg(F.array_sort(F.collect_list("span")).alias("added"))
     )
-    return scanned.join(added, "doc_id", "left").select(
+    return scanned.join(added, "row_id", "left").select(
         "doc_id", "base", F.coalesce("added", F.array().cast(SPAN)).alias("added")
     )
 
@@ -143,12 +144,13 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
 
     Overlapping spans are replaced once. Documents without secrets are unchanged.
     """
-    found = find_secrets(docs).select(
+    rows = number_rows(docs)
+    found = find_secrets(rows, "row_id", "row.text", "row.source", "row.doc_id").select(
         F.col("doc_id").alias("found_id"), F.array_sort(F.concat("base", "added")).alias("found_spans")
     ).where(F.size("found_spans") > 0)
 
     def step(done: Column, span: Column) -> Column:
-        text = F.col("text")
+        text = F.col("row.text")
         gap = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
         begins = span["start"] >= done["at"]
         return F.struct(
@@ -158,10 +160,11 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
 
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
     masked = F.aggregate(
-        "found_spans", start, step, lambda done: F.concat(done["out"], F.expr("substring(text, 1)").substr(done["at"] + 1, F.length("text")))
+        "found_spans", start, step, lambda done: F.concat(done["out"], F.col("row.text").substr(done["at"] + 1, F.length("row.text")))
     )
-    return docs.join(found, docs["doc_id"] == found["found_id"], "left").select(
-        *[F.when(F.col("found_spans").isNull(), F.col("text")).otherwise(masked).alias("text") if c == "text" else docs[c] for c in docs.columns]
+    text = F.when(F.col("found_spans").isNull(), F.col("row.text")).otherwise(masked).alias("text")
+    return rows.join(found, rows["row_id"] == found["found_id"], "left").select(
+        *[text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
     )
 
 

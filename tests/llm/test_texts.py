@@ -69,6 +69,14 @@ def test_one_of_each_group_stays_and_rows_without_id_too(spark):
     assert ngram_join.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_one_of_the_rows_that_share_id_and_text_stays(spark):
+    same, other = "a b c d e f", "g h i j k l"
+    rows = [(1, same), (1, same), (1, other), (2, ""), (2, ""), (2, None), (3, ""), (4, same), (None, same), (None, same)]
+    kept = ngram_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    expected = [(1, same), (1, other), (2, ""), (2, None), (3, ""), (None, same), (None, same)]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, expected))
+
+
 # Secrets. All credentials here are made up for the test.
 
 ASSIGNED = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
@@ -108,6 +116,14 @@ def test_overlapping_secrets_are_masked_once(spark):
     assert secrets.mask_secrets(docs).first().text == "🙂 [secret]! [secret]"
 
 
+def test_rows_without_id_and_repeated_rows_are_masked_once(spark):
+    live = "Zx9kQ2mN7pL4vB8cR1tY6w"
+    rows = [(None, "password=hunter22", "a"), *[(7, f"key {live}", "a")] * 3, (None, f"my {live}", "a")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    assert sorted(r.text for r in secrets.mask_secrets(docs).collect()) == ["[secret]", *["key [secret]"] * 3, "my [secret]"]
+    assert sorted(len(r.added) for r in secrets.find_secrets(docs).collect()) == [0, 1, 1, 1, 1]
+
+
 # Mixing
 
 
@@ -145,6 +161,17 @@ def test_mix_takes_each_sources_target(spark):
     assert sorted(again.collect()) == sorted(mix.blocks.collect())
 
 
+def test_mix_takes_rows_without_id_and_repeated_rows_once_each(spark, tmp_path):
+    rows = [(None, "n " * 40, "a"), (None, "m " * 60, "a"), *[(7, "r " * 50, "a")] * 4, (8, "s " * 100, "a")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = mixing.mix_documents(spark, str(tmp_path)).collect()
+    assert len(found) == len(rows) and sum(r.taken for r in found) == 600
+    assert all(r.size <= r.taken <= 2 * r.size for r in found)
+    mixed = [r.text[0] for r in mixing.mixed_documents(docs, share=1.0).collect()]
+    assert sorted(mixed) == sorted("nmrrrrs")
+
+
 def test_mix_of_nothing(spark):
     docs = documents(spark, [None, "", " "], [None, "a", "b"])
     assert mixing.mix_sources(docs).blocks.count() == 0
