@@ -86,8 +86,10 @@ def find_secrets(
     exclusive, and kind indexes assign, access, hex, token. `base` holds every
     match of the three fixed patterns. `added` holds tokens that overlap none
     of them and whose value occurs with at most MAX_OWNERS owners and
-    MAX_REPOSITORIES repositories in the whole table. A null owner or
-    repository counts as one of its own. Null and empty texts have no spans.
+    MAX_REPOSITORIES repositories in the whole table. Repositories with the
+    same text count once, so copies of a document don't hide what it leaks. A
+    null owner or repository counts as one of its own. Null and empty texts
+    have no spans.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     scanned = save(
@@ -96,6 +98,7 @@ def find_secrets(
             F.col(doc_id).alias("doc_id"),
             F.col(owner).cast("string").alias("owner"),
             F.col(repository).cast("string").alias("repository"),
+            F.xxhash64(body).alias("text_hash"),
             F.array_sort(F.concat(*[_matches(body, k, i) for i, k in enumerate(BASE_KINDS)])).alias("base"),
             _matches(body, TOKEN, len(BASE_KINDS)).alias("tokens"),
         ),
@@ -106,7 +109,7 @@ def find_secrets(
         lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])),
     )
     tokens = scanned.where(F.size("tokens") > 0).select(
-        "row_id", "owner", "repository", F.explode(apart).alias("span")
+        "row_id", "owner", "repository", "text_hash", F.explode(apart).alias("span")
     ).withColumn("hash", F.sha2("span.value", 256))
     live = save(live_looking(tokens), "live-tokens")
     added = (
@@ -118,23 +121,19 @@ def find_secrets(
 
 
 def live_looking(tokens: DataFrame) -> DataFrame:
-    """Hashes that few owners and repositories hold, from (hash, owner, repository).
+    """Hashes that few owners and repositories hold, from (hash, owner, repository, text_hash).
 
+    The first repository of each text stands for all that hold the same text.
     Both counts first reduce to one row per hash and holder, so a token that
     is copied everywhere never gathers in one task.
     """
-    holders = tokens.select(
-        "hash",
-        F.explode(
-            F.array(
-                F.struct(F.lit("owner").alias("as"), F.col("owner").alias("id")),
-                F.struct(F.lit("repository").alias("as"), F.col("repository").alias("id")),
-            )
-        ).alias("holder"),
-    ).distinct()
+    by_text = tokens.groupBy("hash", "text_hash").agg(F.min("repository").alias("repository"))
+    owners = tokens.select("hash", F.lit("owner").alias("as"), F.col("owner").alias("id"))
+    repositories = by_text.select("hash", F.lit("repository").alias("as"), F.col("repository").alias("id"))
+    holders = owners.union(repositories).distinct()
     counts = holders.groupBy("hash").agg(
-        F.count_if(F.col("holder.as") == "owner").alias("owners"),
-        F.count_if(F.col("holder.as") == "repository").alias("repositories"),
+        F.count_if(F.col("as") == "owner").alias("owners"),
+        F.count_if(F.col("as") == "repository").alias("repositories"),
     )
     return counts.where((F.col("owners") <= MAX_OWNERS) & (F.col("repositories") <= MAX_REPOSITORIES)).select("hash")
 

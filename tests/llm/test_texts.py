@@ -116,6 +116,13 @@ def test_overlapping_secrets_are_masked_once(spark):
     assert secrets.mask_secrets(docs).first().text == "🙂 [secret]! [secret]"
 
 
+def test_copies_of_a_document_do_not_hide_its_token(spark):
+    live, example = "Zx9kQ2mN7pL4vB8cR1tY6w", "Ab3dE5gH7jK9mN1pQ3sT5v"
+    texts = [*[f"key {live} end"] * 8, *[f"see {example} in {i}" for i in range(8)]]
+    found = secrets.find_secrets(documents(spark, texts)).collect()
+    assert {r.doc_id: [s.value for s in r.added] for r in found} == {i: [live] if i < 8 else [] for i in range(16)}
+
+
 def test_rows_without_id_and_repeated_rows_are_masked_once(spark):
     live = "Zx9kQ2mN7pL4vB8cR1tY6w"
     rows = [(None, "password=hunter22", "a"), *[(7, f"key {live}", "a")] * 3, (None, f"my {live}", "a")]
