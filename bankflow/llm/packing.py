@@ -111,7 +111,7 @@ def pack_documents(
     Returns one row per piece of a document: (doc_id, start, ids, doc_tokens,
     sequence_id, offset). `ids` holds little-endian 32-bit token ids, `start`
     the document's tokens before the piece, `offset` the tokens before it in
-    its sequence. Each document ends with `end_id`; a null or empty text
+    its sequence. A special token's string in a text becomes that token. Each document ends with `end_id`; a null or empty text
     consists of that alone. Only documents longer than a sequence and those in
     the merged leftovers are cut.
     """
@@ -125,7 +125,8 @@ def pack_documents(
                 ids, texts = batch.slice(at, TEXTS_AT_ONCE).columns
                 closed = []
                 for doc_id, text in zip(ids.to_pylist(), texts.to_pylist(), strict=True):
-                    for window in packer.add(doc_id, np.append(encode(encoding, text), np.uint32(end_id))):
+                    tokens = np.append(encode(encoding, text, with_special=True), np.uint32(end_id))
+                    for window in packer.add(doc_id, tokens):
                         closed.append((made, window, True))
                         made += 1
                 yield _rows(part, closed)

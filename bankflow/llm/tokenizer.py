@@ -10,6 +10,8 @@ import numpy as np
 import tiktoken
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+#: Strings that stand for one token of their own.
+SPECIAL_TOKENS = {"<|endoftext|>": 50_256}
 #: The vocabulary's split pattern.
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -25,9 +27,14 @@ def default_rank_file() -> str:
 def load_encoding(rank_file: str) -> tiktoken.Encoding:
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
-def encode(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    """Token ids of a whole text; strings of special tokens count as plain text, null as empty."""
-    return np.asarray(encoding.encode_to_numpy(text or "", disallowed_special=()), dtype=np.uint32)
+def encode(encoding: tiktoken.Encoding, text: str | None, with_special: bool = False) -> np.ndarray:
+    """Token ids of a whole text; null counts as empty.
+
+    Strings of special tokens become those tokens `with_special`, and are
+    plain text without.
+    """
+    allowed = set(SPECIAL_TOKENS) if with_special else set()
+    return np.asarray(encoding.encode_to_numpy(text or "", allowed_special=allowed, disallowed_special=()), dtype=np.uint32)

@@ -247,7 +247,6 @@ def test_pieces_put_every_document_together_again(spark):
     rng = random.Random(5)
     texts = [*ODD_TEXTS, *(" ".join(some_words(rng, int(rng.expovariate(0.01)))) for _ in range(300))]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     docs = documents(spark, texts).repartition(3)
     pieces = packing.pack_documents(docs, sequence_tokens=256, open_windows=4).collect()
     for i, text in enumerate(texts):
