@@ -100,15 +100,6 @@ def stream_type_summary(current: DataFrame) -> DataFrame:
     )
 
 
-def customer_balances(ledger: DataFrame) -> DataFrame:
-    """Per customer with a counted event: balance, events and last booking date."""
-    return ledger.groupBy("customer_id").agg(
-        F.sum(signed_event_amount()).alias("balance"),
-        F.count(F.lit(1)).alias("txn_count"),
-        F.max("txn_date").alias("last_txn_date"),
-    )
-
-
 def monthly_active_from_events(current: DataFrame, min_deposits: int = 2, min_spends: int = 1) -> DataFrame:
     """Per month end: customers with >= 2 deposit and >= 1 purchase/withdrawal events."""
     t = F.col("txn_type")
@@ -132,30 +123,9 @@ def month_close(month_end: Column, grace_days: int = 7) -> Column:
     return F.date_add(month_end, grace_days + 1).cast("timestamp_ntz")
 
 
-def on_time_versions(feed: DataFrame, grace_days: int = 7) -> DataFrame:
-    """Versions received before midnight starting day `grace_days + 1` after their month end.
-
-    A month closes a week after it ends; a version arriving later is dropped.
-    NULL booking dates are dropped too.
-    """
-    close_at = month_close(F.last_day("txn_date"), grace_days)
-    return feed.where(F.col("txn_date").isNotNull() & (F.col("received_at") < close_at))
-
-
-def monthly_net_flow_from_events(current: DataFrame) -> DataFrame:
-    """Per customer and month end: net flow and number of counted events.
-
-    Counted events have a customer, an amount and a study type (after
-    normalisation).
-    """
-    counted = current.where(
-        F.col("customer_id").isNotNull()
-        & F.col("txn_amount").isNotNull()
-        & F.col("txn_type").isin(*STUDY_TYPES)
-    )
-    return counted.groupBy("customer_id", F.last_day("txn_date").alias("month_end")).agg(
-        F.sum(signed_event_amount()).alias("net_flow"), F.count(F.lit(1)).alias("events")
-    )
+def is_on_time(grace_days: int = 7) -> Column:
+    """True for versions received before their month closed; NULL without a booking date."""
+    return F.col("received_at") < month_close(F.last_day("txn_date"), grace_days)
 
 
 def counted_amount() -> Column:
@@ -202,9 +172,7 @@ def overdraft_alerts(feed: DataFrame) -> DataFrame:
     """Every time at which a customer's running balance fell below zero.
 
     A version adds its amount when received and takes back that of the version
-    it replaces, which may be another customer's. Balances run in two steps,
-    over a customer's days and within each day, so that a busy account's
-    history is spread over many tasks.
+    it replaces, which may be another customer's.
     """
     in_order = Window.partitionBy("event_id").orderBy("received_at")
     counted = F.struct("customer_id", counted_amount().alias("amount"))
@@ -223,8 +191,18 @@ def overdraft_alerts(feed: DataFrame) -> DataFrame:
         .where(F.col("amount").isNotNull())
         .groupBy("customer_id", "received_at")
         .agg(F.sum("amount").alias("change"))
-        .withColumn("day", F.to_date("received_at"))
     )
+    return overdrafts(changes)
+
+
+def overdrafts(changes: DataFrame) -> DataFrame:
+    """When a running balance fell below zero, from one row (customer_id, received_at, change)
+    per customer and time.
+
+    Balances run in two steps, over a customer's days and within each day, so
+    that a busy account's history is spread over many tasks.
+    """
+    changes = changes.withColumn("day", F.to_date("received_at"))
     earlier_days = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = (
         changes.groupBy("customer_id", "day")

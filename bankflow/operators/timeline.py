@@ -4,13 +4,38 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankflow.functions import stay_order_key
 
 #: The last day there is; open stays end then.
 LAST_DAY = dt.date(9999, 12, 31)
+STAY = "struct<end: date, region_id: int, node_id: int>"
+RUN = "struct<day: date, region_id: int, node_id: int>"
+
+
+def _holder_changes(steps: Column) -> Column:
+    """Sweep over a customer's sorted steps (day, starts, stay); the days on which its holder changes.
+
+    `open` holds the stays that have begun and not ended, in the order of their
+    first days, so the last of them holds the customer. A day's ends come
+    before the stay that starts on it, which then replaces what they found.
+    """
+
+    def sweep(state: Column, step: Column) -> Column:
+        begun = F.when(step["starts"], F.array_append(state["open"], step["stay"])).otherwise(state["open"])
+        still_open = F.filter(begun, lambda stay: stay["end"] >= step["day"])
+        holder = F.try_element_at(still_open, F.lit(-1))
+        earlier = F.filter(state["runs"], lambda run: run["day"] < step["day"])
+        last = F.try_element_at(earlier, F.lit(-1))
+        same = last["region_id"].eqNullSafe(holder["region_id"]) & last["node_id"].eqNullSafe(holder["node_id"])
+        run = F.struct(step["day"].alias("day"), holder["region_id"].alias("region_id"), holder["node_id"].alias("node_id"))
+        runs = F.when(same, earlier).otherwise(F.array_append(earlier, run))
+        return F.struct(still_open.alias("open"), runs.alias("runs"))
+
+    start = F.struct(F.array().cast(f"array<{STAY}>").alias("open"), F.array().cast(f"array<{RUN}>").alias("runs"))
+    return F.aggregate(steps, start, sweep, lambda state: state["runs"])
 
 
 def allocation_timeline(nodes: DataFrame) -> DataFrame:
@@ -22,33 +47,27 @@ def allocation_timeline(nodes: DataFrame) -> DataFrame:
 
     Of the stays that begin on one day, the last in stay order covers all days
     of the others, so one per customer and day is enough. However often stays
-    repeat, a customer then has no more of them than the calendar has days.
+    repeat, a customer then has no more of them than the calendar has days,
+    and one sweep over their first and last days finds all periods.
     """
     end = F.coalesce("end_date", F.lit(LAST_DAY))
     stays = (
         nodes.where(F.col("node_id").isNotNull() & (F.col("start_date") <= end))
         .groupBy("customer_id", "start_date")
-        .agg(F.max_by(F.struct("region_id", "node_id", end.alias("end")), stay_order_key()).alias("stay"))
-        .select("customer_id", F.col("start_date").alias("begin"), "stay.end", F.struct("stay.region_id", "stay.node_id").alias("node"))
+        .agg(F.max_by(F.struct(end.alias("end"), "region_id", "node_id"), stay_order_key()).alias("stay"))
+    )
+    begins = F.struct(F.col("start_date").alias("day"), F.lit(True).alias("starts"), "stay")
+    ends = F.struct(F.date_add("stay.end", 1).alias("day"), F.lit(False).alias("starts"), F.lit(None).cast(STAY).alias("stay"))
+    both = F.when(F.col("stay.end") < F.lit(LAST_DAY), F.array(begins, ends)).otherwise(F.array(begins))
+    runs = stays.groupBy("customer_id").agg(F.array_sort(F.flatten(F.collect_list(both))).alias("steps")).select(
+        "customer_id", _holder_changes(F.col("steps")).alias("runs")
     )
-    # The holder can only change where a stay begins or on the day after one ends.
-    after_end = F.when(F.col("end") < F.lit(LAST_DAY), F.date_add("end", 1))
-    days = stays.select("customer_id", F.explode(F.array("begin", after_end)).alias("day")).where("day IS NOT NULL").distinct()
-    holders = (
-        days.alias("d")
-        .join(
-            stays.alias("s"),
-            F.expr("d.customer_id = s.customer_id AND s.begin <= d.day AND d.day <= s.end"),
-            "left",
-        )
-        .groupBy("d.customer_id", "d.day")
-        .agg(F.max_by("s.node", "s.begin").alias("node"))
+    following = F.slice("runs", 2, F.size("runs"))
+    periods = F.zip_with(
+        "runs", following, lambda run, after: F.struct(run["region_id"].alias("region_id"), run["node_id"].alias("node_id"), run["day"].alias("valid_from"), after["day"].alias("next"))
     )
-    in_order = Window.partitionBy("customer_id").orderBy("day")
     return (
-        holders.withColumn("before", F.lag("node").over(in_order))
-        .where(~F.col("node").eqNullSafe(F.col("before")))
-        .withColumn("valid_to", F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), F.lit(LAST_DAY)))
-        .where(F.col("node").isNotNull())
-        .select("customer_id", "node.region_id", "node.node_id", F.col("day").alias("valid_from"), "valid_to")
+        runs.select("customer_id", F.inline(periods))
+        .where(F.col("node_id").isNotNull())
+        .select("customer_id", "region_id", "node_id", "valid_from", F.coalesce(F.date_sub("next", 1), F.lit(LAST_DAY)).alias("valid_to"))
     )

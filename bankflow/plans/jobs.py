@@ -20,7 +20,7 @@ from bankflow.plans import reports
 from bankflow.plans import run_all as run_all_plan
 from bankflow.session import shared_dir
 from bankflow.sources import loaders, publish, tables
-from bankflow.streaming import feed_stream
+from bankflow.streaming import balance_stream, feed_stream
 
 SNAPSHOT_VIEW = "temp_closing_balance"
 
@@ -374,15 +374,16 @@ def stream_txn_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.stream_type_summary(_current_events(spark, data_dir))
 
 
+def _balance_stream(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    """Bring the log of balance changes up to date with the feed."""
+    folder = stream_dir(spark, data_dir, "txn_feed")
+    return folder, balance_stream.follow_feed(spark, tables.table_path(data_dir, "txn_feed"), schemas.TXN_FEED, folder)
+
+
 def stream_customer_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = _current_events(spark, data_dir)
-    counted = current.where(
-        F.col("customer_id").isNotNull()
-        & F.col("txn_date").isNotNull()
-        & F.col("txn_amount").isNotNull()
-        & F.col("txn_type").isin(*feed.STUDY_TYPES)
-    )
-    return feed.customer_balances(counted)
+    """Each customer's balance after everything that has arrived."""
+    folder, _ = _balance_stream(spark, data_dir)
+    return balance_stream.current_balances(balance_stream.update_balances(spark, folder))
 
 
 def stream_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,15 +391,15 @@ def stream_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataF
 
 
 def stream_monthly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    on_time = feed.on_time_versions(feed.normalise_feed(_captured_feed(spark, data_dir)))
-    current = feed.latest_versions(on_time, feed.LEDGER_COLUMNS)
-    return feed.monthly_net_flow_from_events(current)
+    """Net flows per month; a month that has closed is written once and read back."""
+    folder, log = _balance_stream(spark, data_dir)
+    return balance_stream.monthly_net_flow(log, balance_stream.close_months(spark, folder))
 
 
 def stream_overdraft_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts over all versions captured so far. They follow from the times of
-    receipt alone, so a restart neither loses nor repeats one."""
-    return feed.overdraft_alerts(_captured_feed(spark, data_dir))
+    """All standing alerts, after writing those that are new since the last run."""
+    folder, _ = _balance_stream(spark, data_dir)
+    return balance_stream.standing_alerts(balance_stream.raise_alerts(spark, folder))
 
 
 def _captured_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,12 @@ def files_state(spark: SparkSession, path: str) -> str:
     return ";".join(sorted(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in files))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder; none if there is no such folder."""
+    fs, jpath = _hadoop_fs(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(jpath) if f.isDirectory()] if fs.exists(jpath) else []
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """True when a Parquet write into `folder` finished (its marker exists)."""
     return path_exists(spark, f"{folder.rstrip('/')}/{SUCCESS_MARKER}")

@@ -65,8 +65,6 @@ def test_restart_neither_loses_nor_repeats(spark, staged_feed):
     assert_same_rows(feed.stream_type_summary(current), con, reference_sql("stream_txn_type_summary"))
     ledger, _ = feed.feed_ledger(versions)
     assert_same_rows(ledger, con, reference_sql("ingest_txn_feed"))
-    on_time = feed.latest_versions(feed.on_time_versions(feed.normalise_feed(versions)), feed.LEDGER_COLUMNS)
-    assert_same_rows(feed.monthly_net_flow_from_events(on_time), con, reference_sql("stream_monthly_net_flow"))
 
 
 def test_invalid_latest_version_replaces_a_valid_one(spark):
