@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bankflow import schemas
 from bankflow.functions import DEPOSIT, PURCHASE, STUDY_TYPES, WITHDRAWAL, normalised_type
-from bankflow.sources.loaders import first_failure
+from bankflow.sources.loaders import QUARANTINE, VALID, split_valid
 
 FEED_COLUMNS = schemas.TXN_FEED.fieldNames()
 
@@ -66,11 +66,6 @@ def normalise_feed(feed: DataFrame) -> DataFrame:
     return feed.withColumn("txn_type", normalised_type("txn_type"))
 
 
-def classify_events(current: DataFrame) -> DataFrame:
-    """Add `reason` (first broken rule of a current version, NULL when valid)."""
-    return current.select("*", first_failure(feed_validity_rules()).alias("reason"))
-
-
 def signed_event_amount() -> Column:
     """Deposit amounts count in, purchase and withdrawal amounts out."""
     t = F.col("txn_type")
@@ -81,15 +76,20 @@ def signed_event_amount() -> Column:
 LEDGER_COLUMNS = ["event_id", "customer_id", "txn_date", "txn_type", "txn_amount", "received_at"]
 
 
-def feed_ledger(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(ledger, quarantine) from feed versions: latest version per event, normalised.
+def classified_events(feed: DataFrame) -> DataFrame:
+    """The latest version of each event, normalised, with `reason` and `status`.
 
-    An event whose latest version is invalid has no ledger row, even when an
+    An event whose latest version is invalid isn't in the ledger, even when an
     earlier version was valid; it is quarantined with its reason instead.
     """
-    current = classify_events(latest_versions(normalise_feed(feed), LEDGER_COLUMNS))
-    ledger = current.where(F.col("reason").isNull()).select(*LEDGER_COLUMNS)
-    quarantine = current.where(F.col("reason").isNotNull()).select(*LEDGER_COLUMNS, "reason")
+    return split_valid(latest_versions(normalise_feed(feed), LEDGER_COLUMNS), feed_validity_rules())
+
+
+def feed_ledger(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(ledger, quarantine) from feed versions; see `classified_events`."""
+    events = classified_events(feed)
+    ledger = events.where(F.col("status") == VALID).select(*LEDGER_COLUMNS)
+    quarantine = events.where(F.col("status") == QUARANTINE).select(*LEDGER_COLUMNS, "reason")
     return ledger, quarantine
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankflow.functions import month_end
-from bankflow.operators.feed import classify_events, normalise_feed, signed_event_amount
+from bankflow.operators.feed import feed_validity_rules, normalise_feed, signed_event_amount
+from bankflow.sources.loaders import first_failure
 
 KEY = ["customer_id", "month_end"]
 
@@ -36,7 +37,7 @@ def _monthly_entries(valid: DataFrame, prefix: str) -> DataFrame:
 def valid_ledger_entries(txns: DataFrame) -> DataFrame:
     """Ledger rows that pass the feed's validity rules, type text normalised."""
     rows = normalise_feed(txns.select("customer_id", "txn_date", "txn_type", "txn_amount"))
-    return classify_events(rows).where(F.col("reason").isNull()).drop("reason")
+    return rows.where(first_failure(feed_validity_rules()).isNull())
 
 
 def feed_ledger_reconciliation(feed_ledger: DataFrame, txns: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bankflow import schemas
 from bankflow.operators import activity, allocations, approx, balances, changes, customers, feed, reconcile, timeline, unusual
@@ -71,10 +71,39 @@ def load_customer_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_node_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply node_changes to customer_nodes and publish the merged history."""
+    """Apply node_changes to customer_nodes and replace the published allocation table by the result.
+
+    As on loading, structurally invalid stays are kept apart within the table;
+    all merged rows are returned.
+    """
+    merged = changes.merge_node_changes(_nodes(spark, data_dir), tables.node_changes(spark, data_dir))
+    labelled = loaders.split_valid(merged, loaders.customer_nodes_rules())
+    version = publish.publish(labelled, f"{work_dir(spark, data_dir, 'tables')}/customer_nodes", partition_by=["status"])
+    return _stored(spark, version, schemas.CUSTOMER_NODES)
+
+
+def _stored(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Rows of a stored table of any status."""
+    return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
+
+
+def refresh_bank_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring ledger and allocations up to date, publish both at once, and report each region's balances from them.
+
+    The ledger table keeps invalid events apart, with the reason. Readers find
+    the tables of the last finished run below `releases`.
+    """
     merged = changes.merge_node_changes(_nodes(spark, data_dir), tables.node_changes(spark, data_dir))
-    version = publish.publish(merged, f"{work_dir(spark, data_dir, 'tables')}/customer_nodes_merged")
-    return spark.read.schema(schemas.CUSTOMER_NODES).parquet(version)
+    release = publish.publish_together(
+        {
+            "ledger": feed.classified_events(tables.txn_feed(spark, data_dir)),
+            "allocations": loaders.split_valid(merged, loaders.customer_nodes_rules()),
+        },
+        work_dir(spark, data_dir, "releases"),
+        partition_by="status",
+    )
+    ledger = loaders.read_part(spark, f"{release}/ledger", loaders.VALID, schemas.CUSTOMER_TRANSACTIONS)
+    return customers.region_monthly_balances(ledger, _stored(spark, f"{release}/allocations", schemas.CUSTOMER_NODES))
 
 
 # Reports
@@ -91,9 +120,12 @@ def transaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_study_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the saved balance history, then derive all cohort results from it."""
-    publish.drop_written(spark, f"{work_dir(spark, data_dir, 'tables')}/{SNAPSHOT_VIEW}")
+    """Replace the saved balance history, then derive all cohort results from it.
+
+    The earlier rows are dropped only once the new ones are in place.
+    """
     history = save_closing_balance_history(spark, data_dir)
+    publish.drop_replaced(spark, f"{work_dir(spark, data_dir, 'tables')}/{SNAPSHOT_VIEW}")
     return reports.balance_study_report(history, work_dir(spark, data_dir, "reports"))
 
 
@@ -355,12 +387,10 @@ def _current_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_txn_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into the version log, then publish the ledger and quarantine."""
-    ledger, quarantine = feed.feed_ledger(_captured_feed(spark, data_dir))
-    base = work_dir(spark, data_dir, "tables")
-    publish.publish(quarantine, f"{base}/txn_feed_quarantine")
-    version = publish.publish(ledger, f"{base}/txn_ledger")
-    return spark.read.parquet(version).select(*feed.LEDGER_COLUMNS)
+    """Stream the feed into the version log, then publish ledger and quarantine as one table."""
+    events = feed.classified_events(_captured_feed(spark, data_dir))
+    version = publish.publish(events, f"{work_dir(spark, data_dir, 'tables')}/txn_ledger", partition_by=["status"])
+    return loaders.read_part(spark, version, loaders.VALID, events.drop("status").schema).select(*feed.LEDGER_COLUMNS)
 
 
 def feed_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,8 @@ def split_valid(df: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
     )
 
 
-def _read_part(spark: SparkSession, version_dir: str, status: str, schema: T.StructType) -> DataFrame:
+def read_part(spark: SparkSession, version_dir: str, status: str, schema: T.StructType) -> DataFrame:
+    """Rows of one status of a table written in parts by status."""
     part = f"{version_dir}/status={status}"
     if publish.path_exists(spark, part):
         return spark.read.schema(schema).parquet(part)
@@ -95,8 +96,8 @@ def load_with_quarantine(
     labelled = split_valid(raw, rules)
     version_dir = publish.publish(labelled, f"{out_dir.rstrip('/')}/{table}", partition_by=["status"])
     quarantine_schema = T.StructType(declared.fields + [T.StructField("reason", T.StringType())])
-    valid = _read_part(spark, version_dir, VALID, quarantine_schema).select(*declared.fieldNames())
-    quarantine = _read_part(spark, version_dir, QUARANTINE, quarantine_schema)
+    valid = read_part(spark, version_dir, VALID, quarantine_schema).select(*declared.fieldNames())
+    quarantine = read_part(spark, version_dir, QUARANTINE, quarantine_schema)
     return LoadResult(valid=valid, quarantine=quarantine, version_dir=version_dir)
 
 

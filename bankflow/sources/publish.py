@@ -5,8 +5,11 @@ written completely (the Parquet committer adds `_SUCCESS` last) before any
 reader can pick it; readers take the newest complete version. Publishing
 therefore replaces a table atomically without deleting anything, and a job
 stopped half way leaves only an incomplete version that no reader selects.
-`drop_written` deletes the versions that this run wrote; pruning those of
-earlier runs is left to the storage's retention policy.
+`drop_replaced` deletes the versions that this run wrote and has replaced since;
+pruning those of earlier runs is left to the storage's retention policy.
+
+Tables that belong together are published as one release: a folder with a
+sub-folder per table that one rename puts in place.
 """
 
 from __future__ import annotations
@@ -87,13 +90,37 @@ def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None
     return version_dir
 
 
-def drop_written(spark: SparkSession, table_dir: str) -> None:
-    """Delete the stored rows of a table, as far as this run wrote them."""
-    for version_dir in _written.pop(table_dir.rstrip("/"), []):
-        fs, jpath = _hadoop_fs(spark, version_dir)
+def drop_replaced(spark: SparkSession, table_dir: str) -> None:
+    """Delete the stored rows of a table's earlier versions, as far as this run wrote them."""
+    versions = _written.get(table_dir.rstrip("/"), [])
+    while len(versions) > 1:
+        fs, jpath = _hadoop_fs(spark, versions.pop(0))
         fs.delete(jpath, True)
 
 
+def publish_together(tables: dict[str, DataFrame], release_dir: str, partition_by: str) -> str:
+    """Write several tables and publish them at once; return the folder that holds them.
+
+    Readers find the tables of the release before until all are written, also
+    if this run fails.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    name = _new_version_name()
+    staging, release = f"{release_dir}/_staging/{name}", f"{release_dir}/{name}"
+    for table, df in tables.items():
+        df.write.partitionBy(partition_by).parquet(f"{staging}/{table}")
+    fs, source = _hadoop_fs(spark, staging)
+    if not fs.rename(source, _hadoop_fs(spark, release)[1]):
+        raise OSError(f"could not publish {release}")
+    return release
+
+
+def latest_release(spark: SparkSession, release_dir: str) -> str | None:
+    """Folder of the newest release, or None."""
+    names = [name for name in folder_names(spark, release_dir) if name.startswith("v")]
+    return f"{release_dir}/{max(names)}" if names else None
+
+
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
     """Read the newest complete version of a published table."""
     version_dir = latest_version(spark, table_dir)

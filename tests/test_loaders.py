@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bankflow import schemas
+from bankflow.plans import jobs
 from bankflow.sources import loaders, publish, tables
 from tests.conftest import data_dir, duck_for
 
@@ -89,3 +90,44 @@ def test_customer_transactions_quarantine_every_row_once(spark):
     assert reasons <= {"null_customer_id", "null_txn_date", "null_txn_type", "null_txn_amount"}
     # Type text is kept as stored, so variants survive the load.
     assert result.valid.where(F.col("txn_type") == "Deposit").count() > 0
+
+
+def test_both_tables_change_together_or_not_at_all(spark):
+    releases = f"{_tmp()}/releases"
+    rows = spark.createDataFrame([(1, "valid"), (2, "quarantine")], "id int, status string")
+    first = publish.publish_together({"ledger": rows, "allocations": rows}, releases, "status")
+    assert publish.latest_release(spark, releases) == first
+    broken = rows.withColumn("id", F.raise_error(F.lit("made to fail")).cast("int"))
+    with pytest.raises(Exception, match="made to fail"):
+        publish.publish_together({"ledger": rows, "allocations": broken}, releases, "status")
+    assert publish.latest_release(spark, releases) == first
+    second = publish.publish_together({"ledger": rows.limit(1), "allocations": rows.limit(1)}, releases, "status")
+    assert publish.latest_release(spark, releases) == second
+    assert [spark.read.parquet(f"{second}/{t}").count() for t in ("ledger", "allocations")] == [1, 1]
+
+
+def test_merge_replaces_the_published_allocations(spark):
+    folder, schema = _tmp(), schemas.NODE_CHANGES
+    nodes = tables.customer_nodes(spark, data_dir("odd"))
+    changes = tables.node_changes(spark, data_dir("odd"))
+    nodes.write.parquet(f"{folder}/customer_nodes.parquet")
+    changes.write.parquet(f"{folder}/node_changes.parquet")
+    jobs.load_customer_nodes(spark, folder)
+    merged = jobs.merge_node_changes(spark, folder)
+    table = publish.read_latest(spark, f"{jobs.work_dir(spark, folder, 'tables')}/customer_nodes")
+    assert sorted(map(str, table.select(*merged.columns).collect())) == sorted(map(str, merged.collect()))
+    # Merged once more, now from its own result
+    again = _tmp()
+    merged.write.parquet(f"{again}/customer_nodes.parquet")
+    spark.createDataFrame(changes.collect(), schema).write.parquet(f"{again}/node_changes.parquet")
+    assert sorted(map(str, jobs.merge_node_changes(spark, again).collect())) == sorted(map(str, merged.collect()))
+
+
+def test_saved_balances_outlast_a_failed_replacement(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    before = jobs.closing_balance_history(spark, folder)
+    n = before.count()
+    monkeypatch.setattr(publish, "publish_and_register", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        jobs.balance_study_report(spark, folder)
+    assert publish.read_latest(spark, f"{jobs.work_dir(spark, folder, 'tables')}/{jobs.SNAPSHOT_VIEW}").count() == n == before.count()
