@@ -10,16 +10,17 @@ feature building is one aggregation and training is distributed by MLlib.
   last month, then applied to every customer's latest window.
 - balance_drop_classifier_evaluation: the classifier's held-out precision,
   recall and accuracy per month, trained only on earlier months.
-- net_flow_forecast: next month's net flow per customer (linear regression on
-  the last two flows and the balance), with the forecast summed per region for
-  liquidity planning.
+- net_flow_forecast: next month's net flow per customer, from two models: one
+  for whether the customer will be active, one for the flow if so. The forecasts
+  are summed per region for liquidity planning.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -38,6 +39,14 @@ FEATURES = ["net_lag1", "net_lag2", "balance_lag1", "active_lag1", "active_lag2"
 # ones don't drown the rest, and whether the balance is negative already.
 DROP_FEATURES = ["log_net_lag1", "log_net_lag2", "log_balance_lag1", "negative_lag1", "active_lag1", "active_lag2"]
 
+ACTIVITY_FEATURES = ["active_lag1", "active_lag2"]
+
+#: Steps in which the spread of flows around the expected one is held.
+SPREAD_LEVELS = 200
+
+#: Flows follow from the months before only if that narrows their middle half to less than this part.
+LEAST_GAIN = 0.95
+
 # A tiny ridge term keeps the normal equations solvable when a feature is
 # constant over the training windows (for example, every customer active).
 RIDGE = 1e-6
@@ -85,6 +94,7 @@ def window_features(series: DataFrame, target: int) -> DataFrame:
         _signed_log(_at("bals", target - 1)).alias("log_balance_lag1"),
         (_at("bals", target - 1) < 0).cast("double").alias("negative_lag1"),
         _at("flows", target).alias("next_net_flow"),
+        _at("active", target).alias("next_active"),
         (_at("raw_balances", target) < 0).cast("double").alias("next_negative"),
     )
 
@@ -204,13 +214,61 @@ def balance_drop_classifier_evaluation(
     return out
 
 
-def fit_net_flow_model(series: DataFrame, months: int, last_target: int):
-    """Linear regression of a month's net flow on the two months before it."""
+def _middle_half(spread: list[float]) -> float:
+    """Width of the middle half of values given by their quantiles."""
+    quarter = len(spread) // 4
+    return spread[-1 - quarter] - spread[quarter]
+
+
+@dataclass(frozen=True)
+class NetFlowModel:
+    """Whether a customer will be active, its flow if so, and how flows spread around that."""
+
+    activity: PipelineModel
+    flow: PipelineModel
+    spread: list[float]
+    follows: bool
+
+    def forecast(self, windows: DataFrame) -> DataFrame:
+        """(customer_id, p_active, forecast_net_flow): the median of what may happen.
+
+        A customer stays inactive, with a flow of 0, or has a flow around the
+        expected one. Half of all outcomes lie on each side of the forecast, so
+        no other number has a smaller error on average.
+        """
+        likely = self.activity.transform(windows).select("*", vector_to_array("probability")[1].alias("p_active")).drop("features", "probability", "rawPrediction", "prediction")
+        spread = F.array(*map(F.lit, self.spread))
+
+        def quantile(level: Column) -> Column:
+            at = F.greatest(F.lit(0), F.least(level, F.lit(1.0))) * (len(self.spread) - 1)
+            low = F.floor(at).cast("int")
+            below, above = F.get(spread, low), F.get(spread, F.ceil(at).cast("int"))
+            expected = F.col("prediction") if self.follows else F.lit(0.0)
+            return expected + below + (above - below) * (at - low)
+
+        half = 0.5 / F.greatest("p_active", F.lit(0.5))
+        low, high = quantile(half), quantile(1 - half)
+        median = F.when(F.col("p_active") <= 0.5, 0.0).when(low < 0, low).when(high > 0, high).otherwise(0.0)
+        return self.flow.transform(likely).select("customer_id", "p_active", median.alias("forecast_net_flow"))
+
+
+def fit_net_flow_model(series: DataFrame, months: int, last_target: int) -> NetFlowModel:
+    """Learn from every window with a target up to `last_target`: activity from all, flows from active months."""
     train = _training_windows(series, months, last_target)
-    lr = LinearRegression(
-        featuresCol="features", labelCol="next_net_flow", regParam=RIDGE, loss="huber", maxIter=200, tol=1e-9
-    )
-    return Pipeline(stages=[_assembler(FEATURES), lr]).fit(train)
+    activity = LogisticRegression(featuresCol="features", labelCol="next_active", maxIter=50, regParam=1e-4)
+    flow = LinearRegression(featuresCol="features", labelCol="next_net_flow", regParam=RIDGE, loss="huber", maxIter=200, tol=1e-9)
+    active = train.where("next_active = 1")
+    fitted = Pipeline(stages=[_assembler(FEATURES), flow]).fit(active)
+    levels = [i / SPREAD_LEVELS for i in range(SPREAD_LEVELS + 1)]
+
+    def spread(error: Column) -> Column:
+        return F.percentile_approx(error, levels, 100 * SPREAD_LEVELS)
+
+    flow_of, error = F.col("next_net_flow"), F.col("next_net_flow") - F.col("prediction")
+    alone, around = fitted.transform(active).agg(spread(flow_of).alias("alone"), spread(error).alias("around")).first()
+    alone, around = alone or [0.0], around or [0.0]
+    follows = _middle_half(around) < LEAST_GAIN * _middle_half(alone)
+    return NetFlowModel(Pipeline(stages=[_assembler(ACTIVITY_FEATURES), activity]).fit(train), fitted, around if follows else alone, follows)
 
 
 def net_flow_forecast(
@@ -225,9 +283,7 @@ def net_flow_forecast(
         raise ValueError("the forecast needs at least three months")
     series = monthly_series(txns, first_month_end, months)
     model = _fit_on_cached(series, lambda s: fit_net_flow_model(s, months, months - 1))
-    forecast = model.transform(window_features(series, months)).select(
-        "customer_id", F.col("prediction").alias("forecast_net_flow")
-    )
+    forecast = model.forecast(window_features(series, months))
     next_month = month_ends(first_month_end, months + 1)[-1]
     with_region = forecast.join(last_stay_region(nodes), "customer_id", "left")
     region_totals = with_region.groupBy(F.col("region_id").alias("total_region_id")).agg(
@@ -241,6 +297,7 @@ def net_flow_forecast(
         "customer_id",
         "region_id",
         F.lit(next_month).alias("month_end"),
+        "p_active",
         "forecast_net_flow",
         "region_forecast_net_flow",
     )

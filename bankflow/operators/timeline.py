@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankflow.functions import stay_order_key
@@ -71,3 +71,23 @@ def allocation_timeline(nodes: DataFrame) -> DataFrame:
         .where(F.col("node_id").isNotNull())
         .select("customer_id", "region_id", "node_id", "valid_from", F.coalesce(F.date_sub("next", 1), F.lit(LAST_DAY)).alias("valid_to"))
     )
+
+
+def node_survival_curve(periods: DataFrame, as_of: dt.date = dt.date(2020, 4, 30)) -> DataFrame:
+    """Per region, the share of stays that last longer than so many days, from the rows of `allocation_timeline`.
+
+    This is the product-limit estimate: a stay that hasn't ended by `as_of`
+    counts among those at risk up to its length so far, and never as ended.
+    Stays are counted per region and length before they are put in order.
+    """
+    begun = periods.where(F.col("valid_from") <= F.lit(as_of))
+    days = (F.datediff(F.least("valid_to", F.lit(as_of)), "valid_from") + 1).alias("days")
+    lengths = begun.groupBy("region_id", days).agg(F.count("*").alias("stays"), F.count_if(F.col("valid_to") < F.lit(as_of)).alias("ended"))
+    longest_first = Window.partitionBy("region_id").orderBy(F.desc("days"))
+    shortest_first = Window.partitionBy("region_id").orderBy("days")
+    return (
+        lengths.withColumn("at_risk", F.sum("stays").over(longest_first))
+        .withColumn("share_staying", F.product(1 - F.col("ended") / F.col("at_risk")).over(shortest_first))
+        .where("ended > 0")
+        .select("region_id", "days", "at_risk", "ended", "share_staying")
+    )

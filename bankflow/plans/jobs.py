@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from bankflow import schemas
-from bankflow.operators import activity, allocations, approx, balances, changes, customers, feed, reconcile, timeline, unusual
+from bankflow.operators import activity, allocations, approx, balances, changes, customers, feed, habits, intervals, reconcile, timeline, unusual
 from bankflow.plans import reports
 from bankflow.plans import run_all as run_all_plan
 from bankflow.session import shared_dir
@@ -199,6 +199,10 @@ def allocation_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
+def node_survival_curve(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2020, 4, 30)) -> DataFrame:
+    return timeline.node_survival_curve(timeline.allocation_timeline(_nodes(spark, data_dir)), as_of)
+
+
 def node_monthly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocations.node_monthly_occupancy(_nodes(spark, data_dir))
 
@@ -339,6 +343,15 @@ def score_unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return unusual.score_unusual_transactions(_txns(spark, data_dir))
 
 
+def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)  # series are put together in checkpoints
+    return habits.recurring_payments(_txns(spark, data_dir))
+
+
+def spending_shifts(spark: SparkSession, data_dir: str, threshold: float = 1.36) -> DataFrame:
+    return habits.spending_shifts(_txns(spark, data_dir), threshold)
+
+
 # Both fact tables
 
 
@@ -354,6 +367,11 @@ def node_transaction_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.node_transaction_volume(_txns(spark, data_dir), _nodes(spark, data_dir))
 
 
+def study_average_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    moves, deposits = allocations.node_moves(_nodes(spark, data_dir)), activity.customer_deposit_totals(_txns(spark, data_dir))
+    return intervals.study_average_intervals(moves, deposits)
+
+
 def unallocated_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.unallocated_customers(_txns(spark, data_dir), _nodes(spark, data_dir))
 

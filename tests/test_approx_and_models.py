@@ -141,6 +141,16 @@ def test_net_flow_forecast_recovers_linear_trends(spark):
         assert r["region_forecast_net_flow"] == pytest.approx(totals[r["region_id"]], abs=1e-6)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_net_flow_forecast_beats_zero_on_held_out_month(spark, folder):
+    series = models.monthly_series(tables.customer_transactions(spark, data_dir(folder)))
+    april = models.window_features(series, 3)
+    forecast = models.fit_net_flow_model(series, 4, 2).forecast(april)
+    rows = forecast.join(april.select("customer_id", "next_net_flow"), "customer_id").toPandas()
+    error, of_zero = (rows.next_net_flow - rows.forecast_net_flow).abs(), rows.next_net_flow.abs()
+    assert error.mean() < of_zero.mean() and error.median() < of_zero.median()
+
+
 def test_classifier_evaluation_counts_match_a_python_tally(spark):
     txns = tables.customer_transactions(spark, data_dir("sf0.01"))
     got = models.balance_drop_classifier_evaluation(txns).collect()
