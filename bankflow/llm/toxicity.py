@@ -3,7 +3,9 @@
 A document is toxic if any of its sentences is. Sentence probabilities are
 logistic in the word features they hold and combine by noisy-or,
 P(document) = 1 - product(1 - P(sentence)). Fitting that product to document
-labels teaches the model which sentences offend.
+labels teaches the model which sentences offend. Sentences without any feature
+tell nothing apart, so all of them together count as one; a long harmless text
+doesn't become toxic by its length.
 """
 
 from __future__ import annotations
@@ -60,28 +62,29 @@ class ToxicityModel:
             self.cache[word] = known
         return known
 
-    def sentence_scores(self, text: str) -> np.ndarray:
-        """Probability of each sentence; NaN weights mark the ends of sentences."""
+    def sentence_weights(self, text: str) -> np.ndarray:
+        """Sum of weights of each sentence; NaN weights of single tokens mark the ends of sentences."""
         tokens = WORD_OR_END.findall(text)
         known = self.cache
         weights = np.array([known[t] if t in known else self.word_weight(t) for t in tokens], dtype=float)
         ends = np.isnan(weights)
         weights[ends] = 0.0
         starts = np.flatnonzero(np.concatenate(([True], ends[:-1]))) if len(weights) else np.array([], dtype=int)
-        return sigmoid(np.add.reduceat(weights, starts) + self.bias) if len(starts) else np.array([])
+        return np.add.reduceat(weights, starts) if len(starts) else np.array([])
 
     def score(self, text: str) -> float:
         """Noisy-or of the sentences; the probability of a bare sentence for empty texts."""
-        sentences = self.sentence_scores(text)
-        if not len(sentences):
-            return float(sigmoid(np.array(self.bias)))
-        return float(-np.expm1(np.log1p(-np.minimum(sentences, 1 - 1e-12)).sum()))
+        weights = self.sentence_weights(text)
+        telling = weights[weights != 0]
+        if len(telling) < max(len(weights), 1):
+            telling = np.append(telling, 0.0)
+        return float(-np.expm1(np.log1p(-np.minimum(sigmoid(telling + self.bias), 1 - 1e-12)).sum()))
 
     def offending(self, text: str, least: float) -> list[dict]:
         """Start, end (code points) and score of the sentences that score `least` or more."""
         found = []
         for sentence in SENTENCE.finditer(text):
-            scores = self.sentence_scores(sentence.group())
+            scores = sigmoid(self.sentence_weights(sentence.group()) + self.bias)
             if len(scores) and scores.max() >= least:
                 found.append({"start": sentence.start(), "end": sentence.end(), "score": float(scores.max())})
         return found
@@ -140,7 +143,7 @@ def fit_noisy_or(
     size = np.concatenate([np.asarray(x, dtype=int) for x in lengths] or [np.array([], int)])
     sentence = np.repeat(np.arange(len(size)), size)
     feature = np.concatenate([np.asarray(x, dtype=int) for x in held] or [np.array([], int)])
-    bare = sentences - per_doc
+    bare = np.minimum(sentences - per_doc, 1)
     weights, bias = np.zeros(n_features), -6.0
     state = [np.zeros(n_features + 1), np.zeros(n_features + 1)]
     for t in range(1, rounds + 1):

@@ -69,8 +69,9 @@ def with_rule(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def _grams(part: str, size: int) -> Column:
     """Character n-grams of a URL part, marked with its name and its ends."""
     text = F.concat(F.lit("^"), F.col(part), F.lit("$"))
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
-    return F.transform(starts, lambda i: F.concat(F.lit(f"{part}:"), text.substr(i, F.lit(size))))
+    # Looking ahead from every character finds n-grams that overlap, in one pass over the text.
+    found = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))"), 1)
+    return F.transform(F.when(F.length(text) < size, F.array(text)).otherwise(found), lambda gram: F.concat(F.lit(f"{part}:"), gram))
 
 
 def with_grams(urls: DataFrame) -> DataFrame:

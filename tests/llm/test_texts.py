@@ -240,6 +240,15 @@ def test_quality_of_documents_not_learnt_from(spark):
     assert sum((r.score >= 0.3) == (r.doc_id % 4 == 0) for r in found) / len(found) > 0.95
 
 
+def test_long_harmless_texts_stay_clean():
+    model = toxicity.ToxicityModel({"vile": 12.0, "rather": 0.0}, -6.0)
+    harmless = "This goes on and on. It says little, rather.\n"
+    assert model.score(harmless * 10_000) == pytest.approx(model.score("This."))
+    text = harmless * 10_000 + "How vile! " + harmless
+    assert model.score(text) > 0.9
+    assert [text[s["start"] : s["end"]] for s in model.offending(text, 0.5)] == ["How vile!"]
+
+
 # Packing and token counts
 
 
@@ -264,6 +273,15 @@ def test_pieces_put_every_document_together_again(spark):
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
+def test_texts_of_millions_of_blanks_are_packed(spark):
+    texts = ["so " + " " * 2_000_000 + "late", "\n" * 1_500_000, "so"]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = packing.pack_documents(documents(spark, texts)).collect()
+    for i, text in enumerate(texts):
+        own = b"".join(ids for _, ids in sorted((p.start, bytes(p.ids)) for p in pieces if p.doc_id == i))
+        assert own == np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4").tobytes()
+
+
 @pytest.mark.parametrize("block_tokens", [1, 7, 1_000])
 def test_separators_split_files_whatever_the_blocks(spark, tmp_path, block_tokens):
     rng = np.random.default_rng(6)
