@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from bankflow.llm import near_vectors, top_k, url_filter
+from bankflow.llm import near_vectors, scratch, top_k, url_filter
 from bankflow.llm.components import connected_components
 from bankflow.llm.vectors import is_finite
+from bankflow.sources import publish
 
 NAN, INF = float("nan"), float("inf")
 ODD_VECTORS = [None, [], [0.0] * 8, [NAN] + [1.0] * 7, [INF] + [1.0] * 7, [None] + [1.0] * 7, [1.0, 2.0], [1.0, 2.0], [1e-30] * 8]
@@ -106,6 +107,12 @@ def test_urls_are_split_and_longest_rules_win(spark):
     assert url_filter.filter_urls(table.limit(0)).count() == 0
 
 
+def test_very_long_urls(spark):
+    url = F.concat(F.lit("http://a.net/"), F.expr("repeat('xy%20', 40000)"))
+    judged = url_filter.filter_urls(spark.range(3).select(url.alias("url")).union(spark.createDataFrame([("http://b.fr/",)], "url string")))
+    assert judged.where("verdict is null or length(path) > 0").count() == 4
+
+
 def test_url_classifier_on_urls_not_learnt_from(spark):
     rng = np.random.default_rng(8)
     rows = [(f"http://site{rng.integers(99)}.net/{'casino' if i % 3 == 0 else 'news'}-{rng.integers(9_999)}", int(i % 3 == 0)) for i in range(600)]
@@ -114,6 +121,16 @@ def test_url_classifier_on_urls_not_learnt_from(spark):
     assert sum((r.verdict == "block") == bool(r.truth) for r in judged) > 0.97 * len(judged)
 
 
+def test_stages_delete_what_written_stages_left(spark, tmp_path):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs, (_, first), (_, second) = spark.read.parquet(f"{folder}/documents.parquet"), *corpus_pipeline.STAGES[1:3]
+    first(spark, docs, folder).write.parquet(f"{tmp_path}/kept")
+    left = list(scratch._left)
+    assert left and all(publish.path_exists(spark, path) for path in left)
+    second(spark, spark.read.parquet(f"{tmp_path}/kept"), folder)
+    assert not any(publish.path_exists(spark, path) for path in left)
+
+
 def test_pipeline_keeps_the_documents_columns(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
