@@ -13,31 +13,36 @@ from bankflow.llm.labels import training_labels
 from bankflow.llm.mixing import mixed_documents
 from bankflow.llm.ngram_join import keep_one_of_each
 from bankflow.llm.packing import pack_documents
-from bankflow.llm.scratch import save
+from bankflow.llm.scratch import pipeline_stage, save
 from bankflow.llm.secrets import mask_secrets
 from bankflow.llm.toxicity import drop_toxic
 
 
+@pipeline_stage
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
     return drop_toxic(docs, training_labels(spark, data_dir, "toxic"))
 
 
+@pipeline_stage
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of similar ones."""
     return keep_one_of_each(docs)
 
 
+@pipeline_stage
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with secrets replaced in their texts."""
     return mask_secrets(docs)
 
 
+@pipeline_stage
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix takes them, in its order."""
     return mixed_documents(docs)
 
 
+@pipeline_stage
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pieces of token ids, placed in sequences of fixed length."""
     return pack_documents(docs)
