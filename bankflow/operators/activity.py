@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankflow.functions import (
@@ -174,3 +174,25 @@ def invalid_transactions(
     """Every ledger row breaking a rule, with the first rule it breaks."""
     reason = first_failure(invalid_transaction_rules(start, end))
     return txns.select("*", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def customer_retention(txns: DataFrame) -> DataFrame:
+    """Of the customers who started in a month, how many transact in each month from then on.
+
+    The ledger is reduced to one row per customer and month, and then to one
+    per start month and month, before months without active customers are added.
+    """
+    months = txns.where("txn_date is not null").groupBy("customer_id", F.last_day("txn_date").alias("month_end")).agg(F.lit(1))
+    started = F.min("month_end").over(Window.partitionBy("customer_id")).alias("start_month_end")
+    active = months.select("month_end", started).groupBy("start_month_end", "month_end").agg(F.count("*").alias("active"))
+    every = F.sequence(F.trunc("start_month_end", "month"), F.trunc("last_month", "month"), F.expr("interval 1 month"))
+    spine = (
+        active.withColumn("last_month", F.max("month_end").over(Window.partitionBy()))
+        .where(F.col("month_end") == F.col("start_month_end"))
+        .select("start_month_end", F.col("active").alias("customers"), F.explode(every).alias("month"))
+        .select("start_month_end", F.last_day("month").alias("month_end"), "customers")
+    )
+    counted = F.coalesce("active", F.lit(0))
+    return spine.join(active, ["start_month_end", "month_end"], "left").select(
+        "start_month_end", "month_end", "customers", counted.alias("active_customers"), (counted / F.col("customers")).alias("retained")
+    )

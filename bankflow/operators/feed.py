@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bankflow import schemas
 from bankflow.functions import DEPOSIT, PURCHASE, STUDY_TYPES, WITHDRAWAL, normalised_type
-from bankflow.sources.loaders import QUARANTINE, VALID, split_valid
+from bankflow.sources.loaders import QUARANTINE, VALID, first_failure, split_valid
 
 FEED_COLUMNS = schemas.TXN_FEED.fieldNames()
 
@@ -47,6 +47,27 @@ def late_feed_events(feed: DataFrame, min_days: int = 3) -> DataFrame:
     )
 
 
+def feed_delivery_report(feed: DataFrame, late_days: int = 3) -> DataFrame:
+    """Per day of arrival and channel: rows, versions, corrections, and invalid and late versions.
+
+    Copies of a version are counted before the shuffle and become one row.
+    """
+    versions = normalise_feed(feed).groupBy("event_id", "received_at", "customer_id", "txn_date", "txn_type", "txn_amount", "channel").agg(F.count("*").alias("copies"))
+    first = F.min("received_at").over(Window.partitionBy("event_id"))
+    received_on = F.to_date("received_at")
+    return (
+        versions.withColumn("first", first)
+        .groupBy(received_on.alias("received_on"), "channel")
+        .agg(
+            F.sum("copies").alias("rows_received"),
+            F.count("*").alias("versions"),
+            F.count_if(F.col("received_at") > F.col("first")).alias("corrections"),
+            F.count_if(first_failure(feed_validity_rules()).isNotNull()).alias("invalid"),
+            F.count_if(F.datediff(received_on, "txn_date") >= late_days).alias("late"),
+        )
+    )
+
+
 def feed_validity_rules() -> list[tuple[str, Column]]:
     """Rules a feed event must pass to enter the ledger, in reporting order.
 

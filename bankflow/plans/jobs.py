@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from bankflow import schemas
-from bankflow.operators import activity, allocations, approx, balances, changes, customers, feed, habits, intervals, reconcile, timeline, unusual
+from bankflow.operators import activity, allocations, approx, balances, changes, customers, feed, habits, intervals, reconcile, statements, timeline, unusual
 from bankflow.plans import reports
 from bankflow.plans import run_all as run_all_plan
 from bankflow.session import shared_dir
@@ -339,6 +339,21 @@ def data_allocation_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.data_allocation_options(_txns(spark, data_dir))
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.customer_retention(_txns(spark, data_dir))
+
+
+def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all customers' statements as a table, in files by month."""
+    lines = statements.account_statements(_txns(spark, data_dir))
+    version = publish.publish(lines, f"{work_dir(spark, data_dir, 'tables')}/account_statements", partition_by=["month_end"])
+    return spark.read.schema(lines.schema).parquet(version).select(*statements.LINE)
+
+
+def deposit_runoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statements.deposit_runoff(_txns(spark, data_dir))
+
+
 def score_unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return unusual.score_unusual_transactions(_txns(spark, data_dir))
 
@@ -383,6 +398,10 @@ def dedupe_txn_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.dedupe_txn_feed(tables.txn_feed(spark, data_dir))
 
 
+def feed_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_delivery_report(tables.txn_feed(spark, data_dir))
+
+
 def late_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.late_feed_events(tables.txn_feed(spark, data_dir))
 
