@@ -24,6 +24,8 @@ def ratio_intervals(ratios: DataFrame, draws: int = DRAWS) -> DataFrame:
     """
     groups = ratios.groupBy("name", "top", "bottom").agg(F.count("*").alias("customers"))
     seeded = groups.withColumn("seed", F.shiftrightunsigned(F.xxhash64("name", "top", "bottom"), 1))
+    # Few bytes but much work: spread over all cores, whatever the size.
+    seeded = seeded.repartition(ratios.sparkSession.sparkContext.defaultParallelism, "seed")
 
     def redraw(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}

@@ -256,7 +256,7 @@ def fit_net_flow_model(series: DataFrame, months: int, last_target: int) -> NetF
     """Learn from every window with a target up to `last_target`: activity from all, flows from active months."""
     train = _training_windows(series, months, last_target)
     activity = LogisticRegression(featuresCol="features", labelCol="next_active", maxIter=50, regParam=1e-4)
-    flow = LinearRegression(featuresCol="features", labelCol="next_net_flow", regParam=RIDGE, loss="huber", maxIter=200, tol=1e-9)
+    flow = LinearRegression(featuresCol="features", labelCol="next_net_flow", regParam=RIDGE, loss="huber", maxIter=200, tol=1e-7)
     active = train.where("next_active = 1")
     fitted = Pipeline(stages=[_assembler(FEATURES), flow]).fit(active)
     levels = [i / SPREAD_LEVELS for i in range(SPREAD_LEVELS + 1)]
