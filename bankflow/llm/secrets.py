@@ -7,6 +7,7 @@ that a single owner holds in few places looks like a live credential.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,30 +40,62 @@ BASE_KINDS = (ASSIGN, ACCESS, HEX)
 #: A token is live-looking with at most so many owners and repositories.
 MAX_OWNERS = 1
 MAX_REPOSITORIES = 5
+#: Matches walked over before their results join those of others, and characters in a piece of text.
+STEPS_AT_ONCE = 256
+PIECE_CHARS = 1_024
 SPAN = "array<struct<start:bigint,kind:int,end:bigint,value:string>>"
 
 
+def _walked(items: Column, made: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """All that `step` makes of the items, as an array of type `made`.
+
+    `step` takes the position reached so far and an item, and returns the next
+    position and an array. Appending copies an array, so results gather in short
+    ones first; the time then grows in proportion to the items.
+    """
+    none = F.array().cast(made)
+
+    def over(found: Column) -> Column:
+        def block(done: Column, number: Column) -> Column:
+            def one(inner: Column, item: Column) -> Column:
+                at, new = step(inner["at"], item)
+                return F.struct(at.alias("at"), F.concat(inner["made"], new).alias("made"))
+
+            return F.aggregate(
+                F.slice(found, number * STEPS_AT_ONCE + 1, F.lit(STEPS_AT_ONCE)),
+                F.struct(done["at"].alias("at"), none.alias("made")),
+                one,
+                lambda inner: F.struct(inner["at"].alias("at"), F.concat(done["made"], F.array(inner["made"])).alias("made")),
+            )
+
+        start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{made}>").alias("made"))
+        numbers = F.sequence(F.lit(0), F.floor(F.size(found) / STEPS_AT_ONCE).cast("int"))
+        return F.aggregate(numbers, start, block, lambda done: F.flatten(done["made"]))
+
+    return _given(items, over)
+
+
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is computed once, however often `use` reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _matches(text: Column, kind: Kind, order: int) -> Column:
     """Spans of all matches, in code points, from the pieces of text between them."""
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     pairs = F.arrays_zip(F.split(text, kind.pattern, -1).alias("before"), found.alias("match"))
+    none = F.array().cast(SPAN)
 
-    def step(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["before"])
+    def step(at: Column, pair: Column) -> tuple[Column, Column]:
+        start = at + F.length(pair["before"])
         end = start + F.length(pair["match"])
         value = F.regexp_replace(pair["match"], "^" + ASSIGNED, "") if kind is ASSIGN else pair["match"]
         span = F.struct(start.alias("start"), F.lit(order).alias("kind"), end.alias("end"), value.alias("value"))
-        return F.struct(
-            end.alias("at"),
-            F.when(F.length(value) >= kind.least, F.concat(done["spans"], F.array(span)))
-            .otherwise(done["spans"])
-            .alias("spans"),
-        )
+        return end, F.when(F.length(value) >= kind.least, F.array(span)).otherwise(none)
 
-    none = F.array().cast(SPAN)
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans"))
-    walked = F.aggregate(pairs, start, lambda done, pair: F.when(pair["match"].isNull(), done).otherwise(step(done, pair)))
-    return F.when(text.rlike(kind.pattern), walked["spans"]).otherwise(none)
+    # the text after the last match has none of its own
+    matched = F.filter(pairs, lambda pair: pair["match"].isNotNull())
+    return F.when(text.rlike(kind.pattern), _walked(matched, SPAN, step)).otherwise(none)
 
 
 def _listed(spans: Column) -> Column:
@@ -86,9 +119,9 @@ def find_secrets(
     exclusive, and kind indexes assign, access, hex, token. `base` holds every
     match of the three fixed patterns. `added` holds tokens that overlap none
     of them and whose value occurs with at most MAX_OWNERS owners and
-    MAX_REPOSITORIES repositories in the whole table. Repositories with the
-    same text count once, so copies of a document don't hide what it leaks. A
-    null owner or repository counts as one of its own. Null and empty texts
+    MAX_REPOSITORIES repositories in the whole table. Rows with the same text
+    count once, so copies of a document don't hide what it leaks, whoever holds
+    them. A null owner or repository counts as one of its own. Null and empty texts
     have no spans.
     """
     body = F.coalesce(F.col(text), F.lit(""))
@@ -123,12 +156,14 @@ def find_secrets(
 def live_looking(tokens: DataFrame) -> DataFrame:
     """Hashes that few owners and repositories hold, from (hash, owner, repository, text_hash).
 
-    The first repository of each text stands for all that hold the same text.
+    The first owner and repository of each text stand for all that hold the same text.
     Both counts first reduce to one row per hash and holder, so a token that
     is copied everywhere never gathers in one task.
     """
-    by_text = tokens.groupBy("hash", "text_hash").agg(F.min("repository").alias("repository"))
-    owners = tokens.select("hash", F.lit("owner").alias("as"), F.col("owner").alias("id"))
+    by_text = tokens.groupBy("hash", "text_hash").agg(
+        F.min("owner").alias("owner"), F.min("repository").alias("repository")
+    )
+    owners = by_text.select("hash", F.lit("owner").alias("as"), F.col("owner").alias("id"))
     repositories = by_text.select("hash", F.lit("repository").alias("as"), F.col("repository").alias("id"))
     holders = owners.union(repositories).distinct()
     counts = holders.groupBy("hash").agg(
@@ -148,20 +183,26 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
         F.col("doc_id").alias("found_id"), F.array_sort(F.concat("base", "added")).alias("found_spans")
     ).where(F.size("found_spans") > 0)
 
-    def step(done: Column, span: Column) -> Column:
-        text = F.col("row.text")
-        gap = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        begins = span["start"] >= done["at"]
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(begins, F.concat(done["out"], gap, F.lit(mask))).otherwise(done["out"]).alias("out"),
-        )
-
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate(
-        "found_spans", start, step, lambda done: F.concat(done["out"], F.col("row.text").substr(done["at"] + 1, F.length("row.text")))
-    )
-    text = F.when(F.col("found_spans").isNull(), F.col("row.text")).otherwise(masked).alias("text")
+    def masked(pieces: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / PIECE_CHARS).cast("int")
+            count = F.floor(end / PIECE_CHARS).cast("int") - first + 1
+            return F.array_join(F.slice(pieces, first + 1, count), "").substr(
+                (start % PIECE_CHARS + 1).cast("int"), (end - start).cast("int")
+            )
+
+        def step(at: Column, span: Column) -> tuple[Column, Column]:
+            kept = F.when(span["start"] >= at, F.array(between(at, span["start"]))).otherwise(F.array().cast("array<string>"))
+            return F.greatest(at, span["end"]), kept
+
+        length = F.length("row.text").cast("bigint")
+        places = F.transform("found_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+        ends = F.array(F.struct(length.alias("start"), length.alias("end")))
+        return F.array_join(_walked(F.concat(places, ends), "array<string>", step), mask)
+
+    # cutting a text far from its start takes long, so it is cut from short pieces
+    pieces = F.regexp_extract_all("row.text", F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0))
+    text = F.when(F.col("found_spans").isNull(), F.col("row.text")).otherwise(_given(pieces, masked)).alias("text")
     return rows.join(found, rows["row_id"] == found["found_id"], "left").select(
         *[text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
     )
