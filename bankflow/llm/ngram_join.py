@@ -5,7 +5,9 @@ matrix with itself. Each block of columns (n-grams) first finds the columns
 that several documents hold; the others add nothing to any overlap. A document
 whose remaining columns are fewer than its least possible overlap drops out.
 For the rest, only pairs that share one of their rarest columns can reach the
-bound, and their rows are multiplied in full. Pairs that are already connected
+bound, and their rows are multiplied in full. Columns that a sample of the
+documents shows to be frequent are known to be shared, so they skip the blocks,
+where all their holders would meet. Pairs that are already connected
 through others need no product, so groups of copies cost little more than
 their number of documents.
 """
@@ -16,6 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +33,18 @@ TEXTS_AT_ONCE = 256
 #: Matrix entries in one block of columns, and in one shipment to the blocks, about.
 BLOCK_ENTRIES = 2_000_000
 SHIPPED_ENTRIES = 1_000_000
+#: Documents whose n-grams show which ones are frequent, about, and how many of them must hold such a one.
+SAMPLED_DOCUMENTS = 20_000
+FREQUENT_IN = 20
+#: Most n-grams treated as frequent, the most frequent first; every task holds them. The others go through the blocks.
+MAX_FREQUENT = 500_000
 #: Bits of an n-gram's hash that tell it apart within its block; the higher ones choose the block.
 COLUMN_BITS = 40
 #: Spreads ids that follow a pattern over the buckets of documents.
 BUCKET_PRIME = 1_000_003
 MIXER = np.uint64(0x9E3779B97F4A7C15)
-ENTRY_COLUMNS = "block bigint, docs binary, counts binary, low binary, high binary"
+ENTRY_COLUMNS = "block bigint, docs binary, counts binary, low binary, high binary, frequent boolean"
+NO_NGRAMS = np.array([], np.uint64)
 SHARED_COLUMNS = "bucket bigint, docs binary, counts binary, holders binary, columns binary"
 
 
@@ -61,21 +70,40 @@ def ngram_hashes(text: str | None, size: int = NGRAM_WORDS) -> np.ndarray:
     return np.unique(grams)
 
 
-def ngram_sets(docs: DataFrame, size: int = NGRAM_WORDS) -> DataFrame:
-    """(doc_id, n_ngrams, signature) of every whole text; equal sets have equal signatures."""
+def ngram_sets(docs: DataFrame, size: int = NGRAM_WORDS, sampled: Column | None = None) -> DataFrame:
+    """(doc_id, n_ngrams, signature, ngrams) of every whole text; equal sets have equal signatures.
+
+    `ngrams` holds the hashes themselves where `sampled` is true, else null.
+    """
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                ids, texts = batch.slice(at, TEXTS_AT_ONCE).columns
+                ids, texts, chosen = batch.slice(at, TEXTS_AT_ONCE).columns
                 sets = [ngram_hashes(text, size) for text in texts.to_pylist()]
+                ngrams = [s.astype("<u8").tobytes() if c else None for s, c in zip(sets, chosen.to_pylist(), strict=True)]
                 digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [ids.cast(pa.int64()), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary())],
-                    ["doc_id", "n_ngrams", "signature"],
+                    [ids.cast(pa.int64()), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary()), pa.array(ngrams, pa.binary())],
+                    ["doc_id", "n_ngrams", "signature", "ngrams"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(measure, "doc_id bigint, n_ngrams bigint, signature binary")
+    chosen = (F.lit(False) if sampled is None else sampled).alias("sampled")
+    return docs.select("doc_id", "text", chosen).mapInArrow(measure, "doc_id bigint, n_ngrams bigint, signature binary, ngrams binary")
+
+
+def frequent_ngrams(sets: DataFrame) -> np.ndarray:
+    """Sorted hashes that at least FREQUENT_IN of the sampled documents hold, MAX_FREQUENT at most."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, counts = np.unique(np.frombuffer(b"".join(batch["ngrams"].to_pylist()), "<i8"), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts, pa.int64())], ["ngram", "n"])
+
+    counted = sets.where("ngrams is not null").select("ngrams").mapInArrow(count, "ngram bigint, n bigint")
+    held = counted.groupBy("ngram").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT_IN)
+    found = held.orderBy(F.desc("n"), "ngram").limit(MAX_FREQUENT).select("ngram").toArrow()
+    return np.sort(found["ngram"].to_numpy().astype(np.int64).view(np.uint64))
 
 
 def _starts(keys: np.ndarray) -> np.ndarray:
@@ -103,56 +131,81 @@ def _unpacked(table: pa.Table, name: str, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
 
-def _shipment(ids: list[int], sets: list[np.ndarray], n_blocks: int) -> list[pa.RecordBatch]:
-    """The entries of some rows of the matrix, one record per block of columns."""
+def _shipment(ids: list[int], sets: list[np.ndarray], n_blocks: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The entries of some rows of the matrix, one record per block of columns.
+
+    Those of frequent columns are spread by document instead, under the column's place in `frequent`.
+    """
     grams = np.concatenate(sets)
     docs = np.repeat(np.array(ids, np.int64), [len(s) for s in sets])
+    places = np.searchsorted(frequent, grams)
+    is_frequent = np.append(frequent, np.uint64(0))[places] == grams if len(frequent) else np.zeros(len(grams), bool)
+    is_frequent &= places < len(frequent)
     blocks = ((grams >> np.uint64(COLUMN_BITS)) * np.uint64(n_blocks)) >> np.uint64(64 - COLUMN_BITS)
-    order = np.argsort(blocks, kind="stable")
-    grams = grams[order]
-    hashes = {"low": grams.astype("<u4"), "high": (grams >> np.uint64(32)).astype(np.uint8)}
-    return _packed(blocks[order], docs[order], hashes, "block").to_batches()
+    for kind, parts, columns in (
+        (False, blocks.astype(np.int64), grams),
+        (True, _bucket(docs, n_blocks), places.astype(np.uint64)),
+    ):
+        order = np.flatnonzero(is_frequent == kind)
+        order = order[np.argsort(parts[order], kind="stable")]
+        hashes = {"low": columns[order].astype("<u4"), "high": (columns[order] >> np.uint64(32)).astype(np.uint8)}
+        packed = _packed(parts[order], docs[order], hashes, "block")
+        yield from packed.append_column("frequent", pa.array([kind] * len(packed), pa.bool_())).to_batches()
+
 
+def matrix_entries(docs: DataFrame, n_blocks: int, frequent: np.ndarray = NO_NGRAMS, size: int = NGRAM_WORDS) -> DataFrame:
+    """The incidence matrix, packed and dealt to `n_blocks` blocks of columns.
 
-def matrix_entries(docs: DataFrame, n_blocks: int, size: int = NGRAM_WORDS) -> DataFrame:
-    """The incidence matrix, packed and dealt to `n_blocks` blocks of columns."""
+    Of equal rows that are shipped together, the one of the smallest id stands for all.
+    """
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, sets, entries = [], [], 0
+        rows, entries = {}, 0
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 some_ids, texts = batch.slice(at, TEXTS_AT_ONCE).columns
                 for doc_id, text in zip(some_ids.to_pylist(), texts.to_pylist(), strict=True):
                     grams = ngram_hashes(text, size)
                     if len(grams):
-                        ids.append(doc_id)
-                        sets.append(grams)
-                        entries += len(grams)
+                        signature = xxhash.xxh3_128_digest(grams.tobytes())
+                        first, _ = rows.get(signature, (doc_id, None))
+                        entries += 0 if signature in rows else len(grams)
+                        rows[signature] = min(first, doc_id), grams
                 if entries >= SHIPPED_ENTRIES:
-                    yield from _shipment(ids, sets, n_blocks)
-                    ids, sets, entries = [], [], 0
-        if ids:
-            yield from _shipment(ids, sets, n_blocks)
+                    yield from _shipment(*zip(*rows.values(), strict=True), n_blocks, frequent)
+                    rows, entries = {}, 0
+        if rows:
+            yield from _shipment(*zip(*rows.values(), strict=True), n_blocks, frequent)
 
     return docs.select("doc_id", "text").mapInArrow(deal, ENTRY_COLUMNS)
 
 
+def _entries(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Documents and columns of packed entries, sorted by column."""
+    docs = np.repeat(_unpacked(table, "docs", "<i8"), _unpacked(table, "counts", "<u4"))
+    columns = _unpacked(table, "low", "<u4").astype(np.int64) | (_unpacked(table, "high", "u1").astype(np.int64) << 32)
+    order = np.argsort(columns, kind="stable")
+    return docs[order], columns[order]
+
+
 def shared_entries(n_buckets: int):
-    """Of one block, the entries in columns that several documents hold, dealt to buckets of documents."""
+    """Of one block, the entries in columns that several documents hold, dealt to buckets of documents.
+
+    Frequent columns pass with negative numbers and as the least rare of all.
+    """
 
     def shared(table: pa.Table) -> pa.Table:
-        docs = np.repeat(_unpacked(table, "docs", "<i8"), _unpacked(table, "counts", "<u4"))
-        grams = _unpacked(table, "low", "<u4").astype(np.int64) | (_unpacked(table, "high", "u1").astype(np.int64) << 32)
-        order = np.argsort(grams, kind="stable")
-        docs, grams = docs[order], grams[order]
+        docs, grams = _entries(table.filter(pc.invert(table["frequent"])))
         holders = np.diff(np.append(_starts(grams), len(grams)))
         holders = np.repeat(holders, holders)
-        shared = holders > 1
-        docs, grams, holders = docs[shared], grams[shared], holders[shared]
+        several = holders > 1
+        of_frequent, places = _entries(table.filter(table["frequent"]))
+        docs = np.concatenate([docs[several], of_frequent])
+        columns = np.concatenate([grams[several] | (table["block"][0].as_py() << COLUMN_BITS), -1 - places])
+        holders = np.concatenate([holders[several], np.full(len(places), np.iinfo(np.uint32).max)])
         buckets = _bucket(docs, n_buckets)
         order = np.lexsort((docs, buckets))
-        columns = grams[order] | (table["block"][0].as_py() << COLUMN_BITS)
-        values = {"holders": holders[order].astype("<u4"), "columns": columns.astype("<i8")}
+        values = {"holders": holders[order].astype("<u4"), "columns": columns[order].astype("<i8")}
         return _packed(buckets[order], docs[order], values, "bucket")
 
     return shared
@@ -283,14 +336,15 @@ def group_similar(docs: DataFrame, size: int = NGRAM_WORDS) -> DataFrame:
     MIN_PERCENT of the union; component_id is the smallest id reachable by
     links. Null, empty and blank texts have no n-grams and no links.
     """
-    sets = save(ngram_sets(docs, size), "ngram-sets")
+    sampled = F.rand(0) * docs.count() < SAMPLED_DOCUMENTS
+    sets = save(ngram_sets(docs, size, F.col("doc_id").isNotNull() & sampled), "ngram-sets")
     classes = save(
         sets.where("n_ngrams > 0").groupBy("signature", "n_ngrams").agg(F.min("doc_id").alias("first_id")), "equal-sets"
     )
     entries = sets.agg(F.sum("n_ngrams")).first()[0] or 0
     n_blocks = max(1, -(-entries // BLOCK_ENTRIES))
     shared = (
-        matrix_entries(docs.where("doc_id is not null"), n_blocks, size)
+        matrix_entries(docs.where("doc_id is not null"), n_blocks, frequent_ngrams(sets), size)
         .repartition(n_blocks, "block")
         .groupBy("block")
         .applyInArrow(shared_entries(n_blocks), SHARED_COLUMNS)

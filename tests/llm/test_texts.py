@@ -60,6 +60,25 @@ def test_groups_equal_all_pairs(spark):
     assert {r.doc_id: (r.n_ngrams, r.component_id) for r in found} == brute_force_groups(texts)
 
 
+def test_frequent_columns_are_spread_and_groups_stay_the_same(spark, monkeypatch):
+    """A passage and a text that very many documents share don't gather in one block."""
+    rng = random.Random(4)
+    passage, copied = some_words(rng, 40), some_words(rng, 30)
+    texts = [" ".join(some_words(rng, rng.randrange(5, 60)) + passage) for _ in range(60)]
+    texts += [" ".join([*copied, *rng.choices("ab", k=rng.randrange(4))]) for _ in range(60)]
+    docs = documents(spark, texts)
+    monkeypatch.setattr(ngram_join, "BLOCK_ENTRIES", 500)
+    found = ngram_join.group_similar(docs).collect()
+    assert {r.doc_id: (r.n_ngrams, r.component_id) for r in found} == brute_force_groups(texts)
+
+    frequent = ngram_join.frequent_ngrams(ngram_join.ngram_sets(docs, sampled=F.lit(True)))
+    assert set(ngram_join.ngram_hashes(" ".join(passage))) <= set(frequent)
+    sizes = {}
+    for r in ngram_join.matrix_entries(docs, 16, frequent).collect():
+        sizes[r.block] = sizes.get(r.block, 0) + len(r.low) // 4
+    assert max(sizes.values()) < 3 * sum(sizes.values()) / 16
+
+
 def test_one_of_each_group_stays_and_rows_without_id_too(spark):
     rows = [(3, "a b c d e f", 1), (1, "A b c d e f", 2), (2, "", 3), (None, "a b c d e f", 4), (5, None, 5)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, component_id int")
@@ -103,7 +122,7 @@ def test_fixed_patterns_equal_regular_expressions(spark):
 
 def test_tokens_count_when_one_owner_holds_them(spark):
     live, example = "Zx9kQ2mN7pL4vB8cR1tY6w", "Ab3dE5gH7jK9mN1pQ3sT5v"
-    texts = [f"key {live} end", *[f"see {example}"] * 3, None]
+    texts = [f"key {live} end", *[f"see {example} in {i}" for i in range(3)], None]
     docs = documents(spark, texts, ["a", "a", "b", None, None])
     found = {r.doc_id: [s.value for s in r.added] for r in secrets.find_secrets(docs).collect()}
     assert found == {0: [live], 1: [], 2: [], 3: [], 4: []}
@@ -116,10 +135,18 @@ def test_overlapping_secrets_are_masked_once(spark):
     assert secrets.mask_secrets(docs).first().text == "🙂 [secret]! [secret]"
 
 
-def test_copies_of_a_document_do_not_hide_its_token(spark):
+def test_a_text_with_very_many_secrets_is_masked_whole(spark):
+    texts = ["".join(f"é{i} password=hunter{i} " for i in range(n)) for n in (256, 50_000)]
+    docs = documents(spark, texts)
+    masked = [r.text for r in secrets.mask_secrets(docs).orderBy("doc_id").collect()]
+    assert masked == ["".join(f"é{i} [secret] " for i in range(n)) for n in (256, 50_000)]
+
+
+@pytest.mark.parametrize("sources", [["a"] * 16, ["a", "b"] * 8])
+def test_copies_of_a_document_do_not_hide_its_token(spark, sources):
     live, example = "Zx9kQ2mN7pL4vB8cR1tY6w", "Ab3dE5gH7jK9mN1pQ3sT5v"
     texts = [*[f"key {live} end"] * 8, *[f"see {example} in {i}" for i in range(8)]]
-    found = secrets.find_secrets(documents(spark, texts)).collect()
+    found = secrets.find_secrets(documents(spark, texts, sources)).collect()
     assert {r.doc_id: [s.value for s in r.added] for r in found} == {i: [live] if i < 8 else [] for i in range(16)}
 
 
