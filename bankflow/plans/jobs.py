@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from bankflow import schemas
-from bankflow.operators import activity, allocations, approx, balances, changes, customers, feed, habits, intervals, reconcile, statements, timeline, unusual
+from bankflow.operators import activity, allocations, approx, balances, changes, customers, feed, habits, intervals, reallocation, reconcile, statements, timeline, unusual
 from bankflow.plans import reports
 from bankflow.plans import run_all as run_all_plan
 from bankflow.session import shared_dir
@@ -192,6 +192,11 @@ def current_allocation(spark: SparkSession, data_dir: str, as_of: dt.date = dt.d
     return allocations.current_allocation(_nodes(spark, data_dir), as_of)
 
 
+def plan_reallocation(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2020, 4, 30)) -> DataFrame:
+    """Which node each customer moves to next, so that nodes end up evenly filled."""
+    return reallocation.plan_reallocation(_nodes(spark, data_dir), as_of)
+
+
 def allocation_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish which node held each customer when, for joins by date."""
     periods = timeline.allocation_timeline(_nodes(spark, data_dir))
