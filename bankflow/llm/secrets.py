@@ -211,8 +211,9 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and digest of the fixed patterns' spans, and all spans."""
     found = find_secrets(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    kinds = F.transform("base", lambda s: s["kind"])
     counts = [
-        F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("bigint").alias(f"n_{k.name}")
+        (F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("bigint").alias(f"n_{k.name}")
         for i, k in enumerate(BASE_KINDS)
     ]
     return found.select(

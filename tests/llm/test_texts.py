@@ -120,6 +120,14 @@ def test_fixed_patterns_equal_regular_expressions(spark):
         assert [(s.start, s.kind, s.end) for s in found[i]] == brute_force_spans(text or ""), text
 
 
+def test_secrets_are_counted_by_kind(spark, tmp_path):
+    # made up for this test
+    texts = ["AKIA" + "Q7" * 8, "token=hunter22 password=hunter23 AKIA" + "Q7" * 8, "0a1b2c3d" * 4, "token=" + "0a1b2c3d" * 4, None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = secrets.scan_documents(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_assign, r.n_access, r.n_hex) for r in found] == [(0, 1, 0), (2, 1, 0), (0, 0, 1), (1, 0, 1), (0, 0, 0)]
+
+
 def test_tokens_count_when_one_owner_holds_them(spark):
     live, example = "Zx9kQ2mN7pL4vB8cR1tY6w", "Ab3dE5gH7jK9mN1pQ3sT5v"
     texts = [f"key {live} end", *[f"see {example} in {i}" for i in range(3)], None]
