@@ -32,6 +32,16 @@ def test_standing_orders_are_found_and_little_else(spark):
     assert len(found) - len(orders) <= 2
 
 
+def test_only_entries_with_a_candidate_are_compared_day_by_day(spark):
+    rng = np.random.default_rng(6)
+    rows = [(c, NEW_YEAR + int(d) * DAY, "purchase", int(a)) for c in range(100) for d, a in zip(rng.integers(0, 120, 4), rng.integers(1, 1000, 4), strict=True)]
+    pairs = [(1000 + a, NEW_YEAR + d * DAY, "deposit", b) for a in range(20, 2000, 7) for d, b in ((0, a), (33, a + a // 20))]
+    kept = [tuple(r) for r in habits._with_candidates(ledger(spark, rows + pairs).select(*habits.ENTRY)).collect()]
+    assert {r[0] for r in kept if r[0] >= 1000} == {r[0] for r in pairs}
+    assert sum(r[0] >= 1000 for r in kept) == len(pairs)
+    assert len(kept) - len(pairs) < len(rows) / 5
+
+
 def test_two_partners_break_a_series(spark):
     days = [NEW_YEAR + d * DAY for d in (0, 30, 60, 90)]
     rows = [(1, d, "deposit", 100) for d in days] + [(1, days[2] + DAY, "deposit", 101)]
