@@ -6,7 +6,7 @@ that a busy account's entries are spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankflow.functions import DEPOSIT, PURCHASE, STUDY_TYPES, WITHDRAWAL, month_end, signed_amount
@@ -20,17 +20,28 @@ def account_statements(txns: DataFrame) -> DataFrame:
     Statements run from a customer's first month to the ledger's last one.
     Entries of a day are in order of type, then amount.
     """
-    entries = txns.where(F.col("txn_date").isNotNull() & F.col("txn_amount").isNotNull() & F.col("txn_type").isin(*STUDY_TYPES)).withColumn(
-        "change", signed_amount(F.col("txn_type"), F.col("txn_amount"))
+    counts = F.col("customer_id").isNotNull() & F.col("txn_date").isNotNull() & F.col("txn_amount").isNotNull() & F.col("txn_type").isin(*STUDY_TYPES)
+    # A day's entries meet once, for its lines and for its sums.
+    entries = (
+        txns.where(counts)
+        .select("customer_id", "txn_date", "txn_type", "txn_amount")
+        .repartition("customer_id", "txn_date")
+        .withColumn("change", signed_amount(F.col("txn_type"), F.col("txn_amount")))
     )
-    earlier_days = Window.partitionBy("customer_id").orderBy("txn_date").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy("customer_id").orderBy("month_end", "txn_date")
+    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
     earlier_in_month = Window.partitionBy("customer_id", "month_end").orderBy("txn_date").rowsBetween(Window.unboundedPreceding, -1)
     days = (
         entries.groupBy("customer_id", "txn_date")
         .agg(F.sum("change").alias("day_change"), F.count("*").alias("lines"))
         .withColumn("month_end", month_end("txn_date"))
-        .withColumn("opening", F.coalesce(F.sum("day_change").over(earlier_days), F.lit(0)))
-        .withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier_in_month), F.lit(0)))
+        .select(
+            "*",
+            F.coalesce(F.sum("day_change").over(earlier_days), F.lit(0)).alias("opening"),
+            F.sum("lines").over(earlier_days).isNull().alias("is_first"),
+            F.lead("month_end").over(by_day).alias("next_month_end"),
+            F.coalesce(F.sum("lines").over(earlier_in_month), F.lit(0)).alias("lines_before"),
+        )
     )
     in_day = Window.partitionBy("customer_id", "txn_date").orderBy("txn_type", "txn_amount").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     lines = (
@@ -39,22 +50,19 @@ def account_statements(txns: DataFrame) -> DataFrame:
         .withColumns({"line_no": F.col("lines_before") + F.col("line_in_day"), "balance": F.col("opening") + F.col("so_far")})
     )
 
-    last_month = entries.agg(F.last_day(F.max("txn_date"))).first()[0]
-    by_month = Window.partitionBy("customer_id").orderBy("month_end")
-    months = days.groupBy("customer_id", "month_end").agg(F.sum("day_change").alias("change"))
-    # Each month with entries also brings forward the months without any that follow it.
-    following = F.coalesce(F.add_months(F.lead("month_end").over(by_month), -1), F.lit(last_month))
-    brought = (
-        months.withColumns({"until": F.last_day(following), "closing": F.sum("change").over(by_month)})
-        .withColumn("month", F.explode(F.sequence(F.trunc("month_end", "month"), F.trunc("until", "month"), F.expr("interval 1 month"))))
-        .select(
-            "customer_id",
-            F.last_day("month").alias("month_end"),
-            F.when(F.last_day("month") == F.col("month_end"), F.col("closing") - F.col("change")).otherwise(F.col("closing")).alias("balance"),
-        )
-        .withColumn("line_no", F.lit(0).cast("bigint"))
-    )
-    return lines.select(*LINE).unionByName(brought, allowMissingColumns=True)
+    last_month = txns.where(counts).agg(F.last_day(F.max("txn_date"))).first()[0]
+    # A month's last day brings its balance forward to the next month with entries and to those between.
+    month = F.trunc("month_end", "month")
+    until = F.trunc(F.coalesce("next_month_end", F.lit(last_month)), "month")
+    following = F.when(until > month, F.sequence(F.add_months(month, 1), until, F.expr("interval 1 month")))
+    opened = F.when(F.col("is_first"), F.array(month))
+    closing = F.col("opening") + F.col("day_change")
+
+    def brought(months: Column, balance: Column) -> Column:
+        return F.coalesce(F.transform(months, lambda m: F.struct(F.last_day(m).alias("month_end"), balance.alias("balance"))), F.array())
+
+    first_lines = days.select("customer_id", F.inline(F.concat(brought(opened, F.lit(0).cast("bigint")), brought(following, closing))))
+    return lines.select(*LINE).unionByName(first_lines.withColumn("line_no", F.lit(0).cast("bigint")), allowMissingColumns=True)
 
 
 def deposit_runoff(txns: DataFrame) -> DataFrame:
