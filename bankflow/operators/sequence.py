@@ -5,15 +5,15 @@ task. `walk` instead cuts each key's rows into pieces by a value of the rows
 themselves, such as the month a stay starts in:
 
 1. Each (key, piece) is walked with an ordinary window: local position,
-   previous row and next row.
-2. One summary row per (key, piece), combined map-side, holds the number of
-   rows and the first and last row. A second window over a key's summaries
-   gives each piece the rows before it and the rows on either side.
+   previous row and next row. This is the only step that moves all rows.
+2. One summary row per (key, piece), made where the piece was walked, holds the
+   number of rows and the first and last row. A second window over a key's
+   summaries gives each piece the rows before it and the rows on either side.
 
 A row's piece depends on nothing but the row, so all branches of the plan
 agree on it however Spark runs them. Rows equal in the order columns are put
-in order by a hash of the whole row; rows equal in every column are
-interchangeable.
+in order by a hash of the whole row, if it has other columns; rows equal in
+every column are interchangeable.
 """
 
 from __future__ import annotations
@@ -27,14 +27,7 @@ from bankflow.functions import STAY_ORDER_COLUMNS
 
 PIECE = "_piece"
 TIE_HASH = "_tie_hash"
-
-
-def _order_struct(order: Sequence[str]) -> Column:
-    """Compares like the walk's order: columns ascending, NULLs last, then ties."""
-    parts = []
-    for c in order:
-        parts += [F.col(c).isNull().alias(f"{c}_is_null"), F.col(c).alias(c)]
-    return F.struct(*parts, F.col(TIE_HASH))
+NO_KEY = "_no_key"
 
 
 def walk(
@@ -54,38 +47,49 @@ def walk(
     Order is `order` ascending with NULLs last. `piece` must not decrease
     along that order and must not be NULL.
     """
-    tied = df.select("*", F.xxhash64(*df.columns).alias(TIE_HASH), piece.alias(PIECE))
-    row = F.struct(*[F.col(c) for c in carry]) if carry else F.struct(F.lit(True).alias("present"))
-    within = Window.partitionBy(key, PIECE).orderBy(*[F.asc_nulls_last(c) for c in order], TIE_HASH)
-    along = Window.partitionBy("_key").orderBy("_number")
-    rank = _order_struct(order)
+    ties = [] if {key, *order} >= {*df.columns} else [F.xxhash64(*df.columns).alias(TIE_HASH)]
+    # Without nulls in the key, pieces are joined where they lie.
+    filled_key = F.coalesce(F.col(key), F.lit("0").cast(df.schema[key].dataType))
+    spread = df.select(
+        filled_key.alias(key), piece.alias(PIECE), F.isnull(key).alias(NO_KEY), *[c for c in df.columns if c != key], *ties
+    ).repartition(key, PIECE, NO_KEY)
+
+    def value(name: str) -> Column:
+        return F.when(~F.col(NO_KEY), F.col(key)).alias(key) if name == key else F.col(name)
+
+    row = F.struct(*[value(c) for c in carry] or [F.lit(True).alias("present")])
+    within = Window.partitionBy(key, PIECE, NO_KEY).orderBy(*[F.asc_nulls_last(c) for c in order], *[TIE_HASH for _ in ties])
+    along = Window.partitionBy(key, NO_KEY).orderBy(PIECE)
+    walked = spread.select(
+        "*",
+        F.row_number().over(within).alias("_at"),
+        F.lag(row).over(within).alias("_prev"),
+        F.lead(row).over(within).alias("_next"),
+    )
     pieces = (
-        tied.groupBy(F.col(key).alias("_key"), F.col(PIECE).alias("_number"))
+        walked.groupBy(key, PIECE, NO_KEY)
         .agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.min_by(row, rank).alias("_first"),
-            F.max_by(row, rank).alias("_last"),
+            F.max("_at").alias("_rows"),
+            F.max(F.when(F.col("_prev").isNull(), row)).alias("_first"),
+            F.max(F.when(F.col("_next").isNull(), row)).alias("_last"),
         )
         .select(
-            "_key",
-            "_number",
+            key,
+            PIECE,
+            NO_KEY,
             F.coalesce(F.sum("_rows").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
             F.lag("_last").over(along).alias("_prev_edge"),
             F.lead("_first").over(along).alias("_next_edge"),
         )
     )
-    walked = tied.select(
-        "*",
-        F.row_number().over(within).alias("_at"),
-        F.lag(row).over(within).alias("_prev"),
-        F.lead(row).over(within).alias("_next"),
-    ).join(pieces, F.col(key).eqNullSafe(F.col("_key")) & (F.col(PIECE) == F.col("_number")))
     added = {
         position: (F.col("_before") + F.col("_at")).cast("long"),
         prev: F.coalesce("_prev", "_prev_edge"),
         next: F.coalesce("_next", "_next_edge"),
     }
-    return walked.select(*df.columns, *[column.alias(name) for name, column in added.items() if name])
+    return walked.join(pieces, [key, PIECE, NO_KEY]).select(
+        *[value(c) for c in df.columns], *[column.alias(name) for name, column in added.items() if name]
+    )
 
 
 def walk_stays(

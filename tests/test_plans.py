@@ -7,7 +7,9 @@ import re
 
 import pytest
 
+from bankflow.operators import allocations, statements
 from bankflow.plans import jobs
+from bankflow.sources import tables
 from tests.conftest import data_dir
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython")
@@ -135,3 +137,28 @@ def test_validation_scans_the_stays_once(spark):
     folder = data_dir("sf0.001")
     plan = jobs.validate_customer_nodes(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("customer_nodes.parquet") == 1
+
+
+def _moved(spark, job, *args) -> int:
+    """How often the plan moves rows by key; results that are used again count once."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return len(re.findall(r"(?<!Reused)Exchange hashpartitioning", plan_of(job(*args))))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_walks_and_statements_move_their_rows_once(spark, folder):
+    nodes, txns = tables.customer_nodes(spark, folder), tables.customer_transactions(spark, folder)
+    # all stays, their pieces by customer, and the pieces back to the stays
+    assert _moved(spark, allocations.node_moves, nodes) <= 3
+    # the same again for the first stays of runs
+    assert _moved(spark, allocations.node_run_moves, nodes) <= 6
+    # all entries, their days by customer, and the days back to the entries
+    assert _moved(spark, statements.account_statements, txns) <= 3
+
+
+@pytest.mark.parametrize(("name", "table"), [("validate_customer_nodes", "customer_nodes"), ("spending_shifts", "customer_transactions")])
+def test_rows_meet_before_they_are_grouped(spark, folder, name, table):
+    above_scan = plan_of(getattr(jobs, name)(spark, folder)).partition(f"{table}.parquet")[0]
+    assert re.findall("Exchange|Aggregate", above_scan)[-1] == "Exchange"
