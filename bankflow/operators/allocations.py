@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankflow.functions import month_ends, round_half_away_div, stay_order_key
@@ -269,36 +269,36 @@ def node_monthly_occupancy(
 def validate_customer_nodes(nodes: DataFrame, regions: DataFrame) -> DataFrame:
     """Data-quality report: one row per rule with its independent violation count.
 
-    One scan feeds all rules. The table is reduced to its distinct rows, then
-    to customers' start dates, then to customers, and each step adds the counts
-    of the rules that it can decide.
+    One scan feeds all rules. Stays of a customer and start date stand in order,
+    so that copies follow each other; then each customer's violations are added
+    up. Stays meet before anything is counted: few rows of a file are alike, so
+    counting them there would only take memory.
     """
-    copies = F.col("copies")
     known = regions.select(F.col("region_id").alias("known_region")).distinct()
-    distinct_rows = nodes.groupBy(*nodes.columns).agg(F.count(F.lit(1)).alias("copies"))
-    by_row = {
-        "null_node": F.when(F.col("node_id").isNull(), copies),
-        "null_end": F.when(F.col("end_date").isNull(), copies),
-        "end_before_start": F.when(F.col("end_date") < F.col("start_date"), copies),
-        "duplicate_row": copies - 1,
-        "unknown_region": F.when(F.col("known_region").isNull(), copies),
+    rest = [c for c in nodes.columns if c not in ("customer_id", "start_date")]
+    in_order = Window.partitionBy("customer_id", "start_date").orderBy(*rest)
+    stay = F.struct(*rest)
+    before = F.lag(stay).over(in_order)
+    stays = nodes.repartition("customer_id", "start_date").select(
+        "*", stay.eqNullSafe(before).alias("is_copy"), before.isNotNull().alias("follows")
+    )
+    broken = {
+        "null_node": F.col("node_id").isNull(),
+        "null_end": F.col("end_date").isNull(),
+        "end_before_start": F.col("end_date") < F.col("start_date"),
+        "duplicate_row": F.col("is_copy"),
+        "unknown_region": F.col("known_region").isNull(),
+        "same_start": F.col("follows") & ~F.col("is_copy"),
     }
-    by_start = (
-        distinct_rows.join(known, F.col("region_id") == F.col("known_region"), "left")
-        .groupBy("customer_id", "start_date")
+    by_customer = (
+        stays.join(known, F.col("region_id") == F.col("known_region"), "left")
+        .groupBy("customer_id")
         .agg(
-            *[F.sum(violations).alias(rule) for rule, violations in by_row.items()],
-            (F.count(F.lit(1)) - 1).alias("same_start"),
-            F.min("region_id").alias("lowest_region"),
-            F.max("region_id").alias("highest_region"),
+            *[F.count_if(violation).alias(rule) for rule, violation in broken.items()],
+            F.when(F.min("region_id") < F.max("region_id"), 1).alias("region_switch"),
         )
     )
-    summed = [*by_row, "same_start"]
-    by_customer = by_start.groupBy("customer_id").agg(
-        *[F.sum(rule).alias(rule) for rule in summed],
-        F.when(F.min("lowest_region") < F.max("highest_region"), 1).alias("region_switch"),
-    )
-    rules = [*summed, "region_switch"]
+    rules = [*broken, "region_switch"]
     totals = by_customer.agg(*[F.coalesce(F.sum(rule), F.lit(0)).cast("long").alias(rule) for rule in rules])
     return totals.select(
         F.inline(F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("violations")) for rule in rules]))

@@ -143,7 +143,8 @@ def _moved(spark, job, *args) -> int:
     """How often the plan moves rows by key; results that are used again count once."""
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        return len(re.findall(r"(?<!Reused)Exchange hashpartitioning", plan_of(job(*args))))
+        lines = plan_of(job(*args)).splitlines()
+        return sum("Exchange hashpartitioning" in line and "ReusedExchange" not in line for line in lines)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
