@@ -3,8 +3,8 @@
 Each result is written to `<out_dir>/<result_name>` through a staging folder
 and renamed into place once committed, so a result is either complete or
 absent. A rerun after a stop skips the results already present and writes
-the rest. The closing-balance history is written before the cohort shares,
-which are computed from that written table; the node moves are written once
+the rest. The closing-balance history is written before the closing balances and
+the cohort shares, which are taken from that written table; the node moves are written once
 below `_work/` and both move summaries read them.
 """
 
@@ -51,9 +51,13 @@ def _analyses(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, Cal
         publish.publish_once(allocations.node_moves(nodes), target)
         return spark.read.parquet(target)
 
+    def written_history() -> DataFrame:
+        target = f"{out_dir.rstrip('/')}/closing_balance_history"
+        publish.publish_once(balances.closing_balance_history(txns), target)
+        return spark.read.parquet(target)
+
     def cohort_shares() -> DataFrame:
-        history = spark.read.parquet(f"{out_dir.rstrip('/')}/closing_balance_history")
-        return balances.balance_cohort_percentages(balances.balance_cohort_counts(history))
+        return balances.balance_cohort_percentages(balances.balance_cohort_counts(written_history()))
 
     return {
         "total_unique_nodes": lambda: allocations.total_unique_nodes(nodes),
@@ -67,7 +71,7 @@ def _analyses(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, Cal
         "deposit_averages": lambda: activity.deposit_averages(activity.customer_deposit_totals(txns)),
         "monthly_active_customers": lambda: activity.monthly_active_customers(activity.monthly_activity(txns)),
         "txn_date_range": lambda: activity.txn_date_range(txns),
-        "monthly_closing_balance": lambda: balances.monthly_closing_balance(txns),
+        "monthly_closing_balance": lambda: written_history().select("customer_id", "month_end", "monthly_txn", "closing_balance"),
         "closing_balance_history": lambda: balances.closing_balance_history(txns),
         "balance_cohort_percentages": cohort_shares,
     }
