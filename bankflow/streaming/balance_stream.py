@@ -17,7 +17,7 @@ and what it precedes, and the sums come out the same.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,40 +57,47 @@ def event_versions(feed_rows: DataFrame) -> DataFrame:
 
 
 def balance_changes(touched: DataFrame) -> DataFrame:
-    """How a batch's new versions change the balances, per customer, booking date and time of receipt.
+    """How a batch's new versions change the balances, by customer, booking date and time of receipt.
 
-    A version counts from its receipt until that of the next. These steps are
-    added up once with the new versions and taken off once without them.
+    A version counts from its receipt until that of the next. So a new one adds
+    its amount and takes off that of the version before. A known one that now
+    follows a new one takes that off instead of the known version before. All
+    versions of an event stand in one row, so this takes no shuffle and no sort
+    of the batch.
     """
-    version = ["event_id", "received_at", "customer_id", "txn_date", "amount", "on_time"]
-    versions = (
-        touched.select("event_id", "batch_at", F.inline("versions"))
-        .groupBy(*version)
-        .agg((F.min("arrived_at") < F.max("batch_at")).alias("known"))
-    )
-    sums = F.array(
-        F.struct(F.lit(ALL).alias("counts"), F.lit(1).alias("sign"), F.lit(True).alias("taken")),
-        F.struct(F.lit(ALL).alias("counts"), F.lit(-1).alias("sign"), F.col("known").alias("taken")),
-        F.struct(F.lit(ON_TIME).alias("counts"), F.lit(1).alias("sign"), F.col("on_time").alias("taken")),
-        F.struct(F.lit(ON_TIME).alias("counts"), F.lit(-1).alias("sign"), (F.col("known") & F.col("on_time")).alias("taken")),
-    )
-    in_order = Window.partitionBy("event_id", "counts", "sign").orderBy("received_at")
-    entry = F.struct("customer_id", "txn_date", "amount")
-    steps = (
-        versions.select(*version, F.inline(sums))
-        .where("taken")
-        .select("counts", "sign", "received_at", entry.alias("now"), F.lag(entry).over(in_order).alias("before"))
-        .select(
-            "counts",
-            "received_at",
-            F.inline(F.array(F.struct("now.*", F.col("sign").alias("events")), F.struct("before.*", (-F.col("sign")).alias("events")))),
-        )
-        .where("amount is not null")
+    content = ["received_at", "customer_id", "txn_date", "amount", "on_time"]
+    in_order = F.sort_array(F.transform("versions", lambda v: F.struct(*[v[c].alias(c) for c in [*content, "arrived_at"]])))
+    events = touched.select("batch_at", in_order.alias("arrived"))
+
+    def first_arrival(version: Column, i: Column) -> Column:
+        before = F.get("arrived", i - 1)
+        return (i == 0) | ~F.struct(*[version[c] for c in content]).eqNullSafe(F.struct(*[before[c] for c in content]))
+
+    def steps(versions: str) -> Column:
+        def step(version: Column, i: Column) -> Column:
+            known_before = F.filter(F.slice(versions, F.lit(1), i), lambda v: v["arrived_at"] < F.col("batch_at"))
+            added = F.when(version["arrived_at"] < F.col("batch_at"), F.try_element_at(known_before, F.lit(-1))).otherwise(version)
+            return F.struct(version["received_at"].alias("received_at"), added.alias("added"), F.get(versions, i - 1).alias("taken"))
+
+        return F.transform(versions, step)
+
+    versions = events.select("batch_at", F.filter("arrived", first_arrival).alias(ALL)).withColumn(ON_TIME, F.filter(ALL, lambda v: v["on_time"]))
+    sums = F.array(*[F.struct(F.lit(counts).alias("counts"), steps(counts).alias("steps")) for counts in (ALL, ON_TIME)])
+    added, taken = F.col("added.amount"), F.col("taken.amount")
+
+    def entry(version: str, change: Column, number: int) -> Column:
+        return F.struct(f"{version}.customer_id", f"{version}.txn_date", change.alias("change"), F.lit(number).cast("bigint").alias("events"))
+
+    same_day = (F.col("added.customer_id") == F.col("taken.customer_id")) & (F.col("added.txn_date") == F.col("taken.txn_date"))
+    entries = F.when(same_day & added.isNotNull() & taken.isNotNull(), F.array(entry("added", added - taken, 0))).otherwise(
+        F.array(entry("added", added, 1), entry("taken", -taken, -1))
     )
     return (
-        steps.groupBy("counts", "customer_id", "txn_date", "received_at")
-        .agg(F.sum(F.col("amount") * F.col("events")).alias("change"), F.sum("events").cast("bigint").alias("events"))
-        .where("change != 0 or events != 0")
+        versions.select(F.inline(sums))
+        .select("counts", F.inline("steps"))
+        .select("counts", "received_at", F.inline(entries))
+        .where("change is not null and (change != 0 or events != 0)")
+        .select("counts", "customer_id", "txn_date", "received_at", "change", "events")
     )
 
 
@@ -225,14 +232,19 @@ def close_months(spark: SparkSession, work_dir: str, grace_days: int = 7) -> Dat
     for batch in sorted({*_batches(spark, f"{work_dir}/changes")} - {*_batches(spark, log)}):
         so_far = changes.where(F.col("batch") <= batch)
         reached = so_far.agg(F.max("received_at").cast("string")).first()[0]
-        closed = _log(spark, log, MONTHS).where(F.col("batch") < batch).select("month_end").distinct()
+        closed = _closed_months(_log(spark, log, MONTHS).where(F.col("batch") < batch))
         on_time = so_far.where((F.col("counts") == ON_TIME) & (feed.month_close(F.col("month_end"), grace_days) <= F.lit(reached).cast("timestamp_ntz")))
-        closing = on_time.join(closed, "month_end", "left_anti")
-        amended = on_time.where(F.col("batch") == batch).join(closed, "month_end", "left_semi")
-        publish.publish_once(monthly_sums(closing.unionByName(amended)), f"{log}/batch={batch}")
+        # whole months that close now, and what this batch adds to those closed before
+        news = on_time.join(closed, "month_end", "left").where(F.col("closed").isNull() | (F.col("batch") == batch))
+        publish.publish_once(monthly_sums(news), f"{log}/batch={batch}")
     return _log(spark, log, MONTHS)
 
 
+def _closed_months(closed: DataFrame) -> DataFrame:
+    """The months in a log of closed months; a short list, so the changes need not be shuffled by month to meet it."""
+    return F.broadcast(closed.select("month_end", F.lit(True).alias("closed")).distinct())
+
+
 def monthly_sums(changes: DataFrame) -> DataFrame:
     """Net flow and events per customer and month."""
     sums = changes.groupBy("customer_id", "month_end").agg(F.sum("change").alias("net_flow"), F.sum("events").alias("events"))
@@ -242,6 +254,6 @@ def monthly_sums(changes: DataFrame) -> DataFrame:
 def monthly_net_flow(changes: DataFrame, closed: DataFrame) -> DataFrame:
     """Net flows of the closed months as written, and of the open ones as they stand."""
     on_time = changes.where(F.col("counts") == ON_TIME).withColumn("month_end", F.last_day("txn_date"))
-    still_open = on_time.join(closed.select("month_end").distinct(), "month_end", "left_anti")
+    still_open = on_time.join(_closed_months(closed), "month_end", "left_anti")
     written = closed.withColumnRenamed("net_flow", "change").select("customer_id", "month_end", "change", "events")
     return monthly_sums(written.unionByName(still_open.select(*written.columns))).where("events > 0")

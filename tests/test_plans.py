@@ -10,6 +10,7 @@ import pytest
 from bankflow.operators import allocations, statements
 from bankflow.plans import jobs
 from bankflow.sources import tables
+from bankflow.streaming import balance_stream
 from tests.conftest import data_dir
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython")
@@ -159,6 +160,12 @@ def test_walks_and_statements_move_their_rows_once(spark, folder):
     assert _moved(spark, statements.account_statements, txns) <= 3
 
 
+def test_changes_of_balances_follow_from_each_event_alone(spark, folder):
+    versions = balance_stream.event_versions(tables.txn_feed(spark, folder))
+    # only to put the versions of an event together
+    assert _moved(spark, balance_stream.balance_changes, versions) == 1
+
+
 @pytest.mark.parametrize(("name", "table"), [("validate_customer_nodes", "customer_nodes"), ("spending_shifts", "customer_transactions")])
 def test_rows_meet_before_they_are_grouped(spark, folder, name, table):
     above_scan = plan_of(getattr(jobs, name)(spark, folder)).partition(f"{table}.parquet")[0]
