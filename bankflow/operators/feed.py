@@ -210,31 +210,37 @@ def overdraft_alerts(feed: DataFrame) -> DataFrame:
             ),
         )
         .where(F.col("amount").isNotNull())
-        .groupBy("customer_id", "received_at")
-        .agg(F.sum("amount").alias("change"))
+        .select("customer_id", "received_at", F.col("amount").alias("change"))
     )
     return overdrafts(changes)
 
 
 def overdrafts(changes: DataFrame) -> DataFrame:
-    """When a running balance fell below zero, from one row (customer_id, received_at, change)
-    per customer and time.
+    """When a running balance fell below zero, from its changes (customer_id, received_at, change).
 
     Balances run in two steps, over a customer's days and within each day, so
-    that a busy account's history is spread over many tasks.
+    that a busy account's history is spread over many tasks. Changes move once,
+    to the other ones of their customer's day; after that only days do.
     """
-    changes = changes.withColumn("day", F.to_date("received_at"))
+    day = ["customer_id", "day"]
+    changes = (
+        changes.select("customer_id", F.to_date("received_at").alias("day"), "received_at", "change")
+        .where("customer_id is not null and day is not null")  # said once for both sides of the join below, so that they share one shuffle
+        .repartition(*day)
+        .groupBy(*day, "received_at")
+        .agg(F.sum("change").alias("change"))
+    )
     earlier_days = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = (
-        changes.groupBy("customer_id", "day")
+        changes.groupBy(*day)
         .agg(F.sum("change").alias("change"))
-        .select("customer_id", "day", F.coalesce(F.sum("change").over(earlier_days), F.lit(0)).alias("opening"))
+        .select(*day, F.coalesce(F.sum("change").over(earlier_days), F.lit(0)).alias("opening"))
     )
-    within_day = Window.partitionBy("customer_id", "day").orderBy("received_at")
+    within_day = Window.partitionBy(*day).orderBy("received_at")
     balance = F.col("opening") + F.col("so_far")
     return (
         changes.withColumn("so_far", F.sum("change").over(within_day))
-        .join(days, ["customer_id", "day"])
+        .join(days, day)
         .where((balance < 0) & (balance - F.col("change") >= 0))
         .select("customer_id", F.col("received_at").alias("alert_at"), balance.alias("balance"))
     )

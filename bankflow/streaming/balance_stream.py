@@ -200,11 +200,13 @@ def raise_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
     """
     log = f"{work_dir}/alerts"
     changes = _log(spark, f"{work_dir}/changes", CHANGES).where(F.col("counts") == ALL)
-    for batch in sorted({*_batches(spark, f"{work_dir}/changes")} - {*_batches(spark, log)}):
-        touched = changes.where(F.col("batch") == batch).select("customer_id").distinct()
-        history = changes.where(F.col("batch") <= batch).join(touched, "customer_id", "left_semi")
-        due = feed.overdrafts(history.groupBy("customer_id", "received_at").agg(F.sum("change").alias("change")))
-        sent = _log(spark, log, ALERTS).where(F.col("batch") < batch).join(touched, "customer_id", "left_semi")
+    batches = _batches(spark, f"{work_dir}/changes")
+    for batch in sorted({*batches} - {*_batches(spark, log)}):
+        history, sent = changes.where(F.col("batch") <= batch), _log(spark, log, ALERTS).where(F.col("batch") < batch)
+        if batch > batches[0]:  # the first batch touches every customer there is
+            touched = changes.where(F.col("batch") == batch).select("customer_id").distinct()
+            history, sent = (rows.join(touched, "customer_id", "left_semi") for rows in (history, sent))
+        due = feed.overdrafts(history)
         news = (
             due.withColumn("raised", F.lit(1))
             .unionByName(sent.select(*due.columns, (-F.col("raised")).alias("raised")))

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from bankflow.operators import allocations, statements
+from bankflow.operators import allocations, feed, statements
 from bankflow.plans import jobs
 from bankflow.sources import tables
 from bankflow.streaming import balance_stream
@@ -166,6 +166,11 @@ def test_changes_of_balances_follow_from_each_event_alone(spark, folder):
     assert _moved(spark, balance_stream.balance_changes, versions) == 1
 
 
+def test_overdrafts_move_changes_once(spark, folder):
+    # a customer's changes of a day meet once, for the sums by time, by day and within the day
+    assert _moved(spark, feed.overdraft_alerts, tables.txn_feed(spark, folder)) <= 6
+
+
 @pytest.mark.parametrize(("name", "table"), [("validate_customer_nodes", "customer_nodes"), ("spending_shifts", "customer_transactions")])
 def test_rows_meet_before_they_are_grouped(spark, folder, name, table):
     above_scan = plan_of(getattr(jobs, name)(spark, folder)).partition(f"{table}.parquet")[0]
