@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import numpy as np
 import pytest
@@ -64,6 +65,14 @@ def test_planted_change_of_spending(spark):
         assert found[c].daily_before == pytest.approx(39.5, abs=3) and found[c].daily_after == pytest.approx(69.5, abs=3)
 
 
+def test_tasks_for_spending_grow_with_the_ledger(spark, monkeypatch):
+    monkeypatch.setattr(habits, "ROWS_PER_TASK", 10)
+    rows = [(c, NEW_YEAR + d * DAY, "purchase", 10 + 90 * (d > 20)) for c in range(25) for d in range(40)]
+    shifts = habits.spending_shifts(ledger(spark, rows))
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", shifts._jdf.queryExecution().executedPlan().toString()) == ["100", "100"]
+    assert shifts.count() == 25
+
+
 def test_unfinished_stays_count_as_at_risk(spark):
     # Stays of 10, 20 and 30 days ended; one has lasted 20 days, one 25, both still running on day 40.
     as_of = NEW_YEAR + 39 * DAY
