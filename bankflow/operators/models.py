@@ -41,6 +41,9 @@ DROP_FEATURES = ["log_net_lag1", "log_net_lag2", "log_balance_lag1", "negative_l
 
 ACTIVITY_FEATURES = ["active_lag1", "active_lag2"]
 
+#: Rows that stand for the windows of one case of activity, at most.
+CASE_ROWS = 10_000
+
 #: Steps in which the spread of flows around the expected one is held.
 SPREAD_LEVELS = 200
 
@@ -55,19 +58,17 @@ RIDGE = 1e-6
 def monthly_series(
     txns: DataFrame, first_month_end: dt.date | str = STUDY_FIRST_MONTH_END, months: int = STUDY_MONTHS
 ) -> DataFrame:
-    """Per customer: zero-filled net flows, zero-filled balances and activity flags."""
-    arrays = balance_arrays(txns, first_month_end, months)
-    return arrays.select(
-        "customer_id",
-        F.transform("nets", lambda x: F.coalesce(x, F.lit(0)).cast("double")).alias("flows"),
-        F.transform("balances", lambda x: F.coalesce(x, F.lit(0)).cast("double")).alias("bals"),
-        F.transform("nets", lambda x: x.isNotNull().cast("double")).alias("active"),
-        F.transform("balances", lambda x: x).alias("raw_balances"),
-    )
+    """Per customer: net flows, NULL in idle months, and balances, NULL before the first active one."""
+    return balance_arrays(txns, first_month_end, months)
 
 
 def _at(arr: str, index: int) -> Column:
-    return F.get(F.col(arr), index)
+    """Amount of a month, 0 if there is none; NULL for a month after the range."""
+    return F.when(F.size(arr) > index, F.coalesce(F.get(F.col(arr), index), F.lit(0)).cast("double"))
+
+
+def _active(index: int) -> Column:
+    return F.when(F.size("nets") > index, F.get("nets", index).isNotNull().cast("double"))
 
 
 def _signed_log(amount: Column) -> Column:
@@ -83,27 +84,27 @@ def window_features(series: DataFrame, target: int) -> DataFrame:
     return series.select(
         "customer_id",
         F.lit(target).alias("target_index"),
-        _at("flows", target - 1).alias("net_lag1"),
-        _at("flows", target - 2).alias("net_lag2"),
-        _at("bals", target - 1).alias("balance_lag1"),
-        _at("bals", target - 2).alias("balance_lag2"),
-        _at("active", target - 1).alias("active_lag1"),
-        _at("active", target - 2).alias("active_lag2"),
-        _signed_log(_at("flows", target - 1)).alias("log_net_lag1"),
-        _signed_log(_at("flows", target - 2)).alias("log_net_lag2"),
-        _signed_log(_at("bals", target - 1)).alias("log_balance_lag1"),
-        (_at("bals", target - 1) < 0).cast("double").alias("negative_lag1"),
-        _at("flows", target).alias("next_net_flow"),
-        _at("active", target).alias("next_active"),
-        (_at("raw_balances", target) < 0).cast("double").alias("next_negative"),
+        _at("nets", target - 1).alias("net_lag1"),
+        _at("nets", target - 2).alias("net_lag2"),
+        _at("balances", target - 1).alias("balance_lag1"),
+        _at("balances", target - 2).alias("balance_lag2"),
+        _active(target - 1).alias("active_lag1"),
+        _active(target - 2).alias("active_lag2"),
+        _signed_log(_at("nets", target - 1)).alias("log_net_lag1"),
+        _signed_log(_at("nets", target - 2)).alias("log_net_lag2"),
+        _signed_log(_at("balances", target - 1)).alias("log_balance_lag1"),
+        (_at("balances", target - 1) < 0).cast("double").alias("negative_lag1"),
+        _at("nets", target).alias("next_net_flow"),
+        _active(target).alias("next_active"),
+        (F.get("balances", target) < 0).cast("double").alias("next_negative"),
     )
 
 
 def _fit_on_cached(series: DataFrame, fit):
-    """Fit with the series cached for the training passes only.
+    """Fit with the series cached for the passes of `fit` only.
 
-    The cache is released once the model is fitted, so repeated runs do not
-    pile up cached copies; scoring recomputes the series in one pass.
+    The cache is released afterwards, so repeated runs do not pile up cached
+    copies; what is scored later recomputes the series in one pass.
     """
     cached = series.cache()
     try:
@@ -255,7 +256,14 @@ class NetFlowModel:
 def fit_net_flow_model(series: DataFrame, months: int, last_target: int) -> NetFlowModel:
     """Learn from every window with a target up to `last_target`: activity from all, flows from active months."""
     train = _training_windows(series, months, last_target)
-    activity = LogisticRegression(featuresCol="features", labelCol="next_active", maxIter=50, regParam=1e-4)
+    # Activity has eight cases at most. Rows with weights stand for their windows, in as many parts
+    # as it takes for the features' variance, which scales the penalty, to be that of single windows.
+    counted = train.groupBy(*ACTIVITY_FEATURES, "next_active").agg(F.count("*").alias("windows"))
+    parts = F.least("windows", F.lit(CASE_ROWS))
+    cases = series.sparkSession.createDataFrame(counted.collect(), counted.schema).select(
+        *ACTIVITY_FEATURES, "next_active", (F.col("windows") / parts).alias("weight"), F.explode(F.sequence(F.lit(1), parts))
+    )
+    activity = LogisticRegression(featuresCol="features", labelCol="next_active", weightCol="weight", maxIter=50, regParam=1e-4)
     flow = LinearRegression(featuresCol="features", labelCol="next_net_flow", regParam=RIDGE, loss="huber", maxIter=200, tol=1e-7)
     active = train.where("next_active = 1")
     fitted = Pipeline(stages=[_assembler(FEATURES), flow]).fit(active)
@@ -268,7 +276,7 @@ def fit_net_flow_model(series: DataFrame, months: int, last_target: int) -> NetF
     alone, around = fitted.transform(active).agg(spread(flow_of).alias("alone"), spread(error).alias("around")).first()
     alone, around = alone or [0.0], around or [0.0]
     follows = _middle_half(around) < LEAST_GAIN * _middle_half(alone)
-    return NetFlowModel(Pipeline(stages=[_assembler(ACTIVITY_FEATURES), activity]).fit(train), fitted, around if follows else alone, follows)
+    return NetFlowModel(Pipeline(stages=[_assembler(ACTIVITY_FEATURES), activity]).fit(cases), fitted, around if follows else alone, follows)
 
 
 def net_flow_forecast(
@@ -281,11 +289,14 @@ def net_flow_forecast(
     and the region's total forecast (for liquidity planning)."""
     if months < 3:
         raise ValueError("the forecast needs at least three months")
-    series = monthly_series(txns, first_month_end, months)
-    model = _fit_on_cached(series, lambda s: fit_net_flow_model(s, months, months - 1))
-    forecast = model.forecast(window_features(series, months))
+
+    def fit_and_forecast(series: DataFrame) -> DataFrame:
+        forecast = fit_net_flow_model(series, months, months - 1).forecast(window_features(series, months))
+        # kept, as both the customers' rows and the regions' totals are made of it
+        return forecast.join(last_stay_region(nodes), "customer_id", "left").checkpoint()
+
+    with_region = _fit_on_cached(monthly_series(txns, first_month_end, months), fit_and_forecast)
     next_month = month_ends(first_month_end, months + 1)[-1]
-    with_region = forecast.join(last_stay_region(nodes), "customer_id", "left")
     region_totals = with_region.groupBy(F.col("region_id").alias("total_region_id")).agg(
         F.sum("forecast_net_flow").alias("region_forecast_net_flow")
     )

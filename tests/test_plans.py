@@ -175,3 +175,8 @@ def test_overdrafts_move_changes_once(spark, folder):
 def test_rows_meet_before_they_are_grouped(spark, folder, name, table):
     above_scan = plan_of(getattr(jobs, name)(spark, folder)).partition(f"{table}.parquet")[0]
     assert re.findall("Exchange|Aggregate", above_scan)[-1] == "Exchange"
+
+
+def test_forecast_is_made_once_for_customers_and_regions(spark, folder):
+    plan = plan_of(jobs.net_flow_forecast(spark, folder))
+    assert "customer_transactions.parquet" not in plan and "customer_nodes.parquet" not in plan
